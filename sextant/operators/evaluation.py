@@ -54,6 +54,8 @@ def _cells(group: Sequence[str], pairs: DataFrame) -> DataFrame:
         _count((y == 1) & (p == 1)).alias("n11"),
         _count(y == 1).alias("n_pos"),
         _count(y == 0).alias("n_neg"),
+        _count(p == 1).alias("np1"),
+        _count(p == 0).alias("np0"),
         F.sum(F.abs(F.col("score") - y)).alias("abs_err"),
         F.sum(F.pow(F.col("score") - y, 2)).alias("sq_err"),
     )
@@ -62,9 +64,8 @@ def _cells(group: Sequence[str], pairs: DataFrame) -> DataFrame:
 def _kappa_parts(n: Column) -> tuple[Column, Column, Column]:
     correct = F.col("n00") + F.col("n11")
     po = correct / n
-    # Chance agreement: product of the truth and prediction marginals per class.
-    pe = ((F.col("n00") + F.col("n01")) * (F.col("n00") + F.col("n10"))
-          + (F.col("n10") + F.col("n11")) * (F.col("n01") + F.col("n11"))) / (n * n)
+    # Chance agreement: product of the truth and prediction marginals per class, over all pairs.
+    pe = (F.col("n_neg") * F.col("np0") + F.col("n_pos") * F.col("np1")) / (n * n)
     kappa = F.when(pe == 1.0, F.lit(None).cast("double")).otherwise((po - pe) / (1.0 - pe))
     return po, pe, kappa
 

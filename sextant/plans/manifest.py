@@ -206,3 +206,19 @@ WHERE survived IN ('0', '1') AND pclass IN (1, 2, 3) AND sex IN ('male', 'female
   AND sibsp >= 0 AND sibsp = floor(sibsp) AND parch >= 0 AND parch = floor(parch)"""
 
 MANIFEST_UPSERT_SQL = _CURRENT_SQL + "SELECT * FROM cur"
+
+
+def prediction_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the scored boarding list in the prediction CSV dialect and read it back, losing no value.
+
+    Text columns are declared as text and survived, sex and embarked as nominal,
+    their domains being the distinct values found in the file.
+    """
+    from sextant.plans.models import PREDICTION_SCHEMA
+    from sextant.sources.csv import read_prediction_csv, write_prediction_csv
+    out_dir = out_dir or shared_dir(spark, "prediction-csv")
+    write_prediction_csv(attach_predictions(spark, data_dir), out_dir)
+    return read_prediction_csv(spark, out_dir, PREDICTION_SCHEMA, ("survived", "sex", "embarked"))
+
+
+PREDICTION_CSV_ROUNDTRIP_SQL = ATTACH_PREDICTIONS_SQL

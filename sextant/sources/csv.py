@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+LOCAL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 PREDICTION_DIALECT = {
     "header": "true",
@@ -28,9 +29,10 @@ PREDICTION_DIALECT = {
     "nullValue": "?",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
+# Writers spell out microseconds; readers parse ISO-8601 with any fraction.
+FULL_TIMESTAMPS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": LOCAL_TIMESTAMP_FORMAT}
 
 
 def read_inferred_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = (),
@@ -43,7 +45,7 @@ def read_inferred_csv(spark: SparkSession, path: str, text_columns: Sequence[str
     """
     opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio),
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "timestampFormat": TIMESTAMP_FORMAT, "multiLine": "false"}
+            "multiLine": "false"}
     inferred = spark.read.options(**opts).csv(path).schema
     want_text = {c.lower() for c in text_columns}
     fields = [T.StructField(f.name, T.StringType() if f.name.lower() in want_text else f.dataType)
@@ -64,7 +66,7 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
 
 def write_prediction_csv(df: DataFrame, path: str) -> None:
     """Write all columns in the prediction dialect, replacing earlier output."""
-    df.write.mode("overwrite").options(**PREDICTION_DIALECT).csv(path)
+    df.write.mode("overwrite").options(**PREDICTION_DIALECT, **FULL_TIMESTAMPS).csv(path)
 
 
 def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
