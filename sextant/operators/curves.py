@@ -26,10 +26,13 @@ DEFAULT_BUCKETS = 64
 
 
 def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
-                   n_buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_") -> DataFrame:
-    """Add `prefix + v` = sum of `v` over rows of the same group with `order` >= this row's.
+                   n_buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_", descending: bool = True,
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add `prefix + v` = sum of `v` over rows of the same group up to this row in `order`.
 
-    `df` must hold one row per (group, order) value.
+    With `descending` (the default) rows are taken from the highest `order`
+    down. Without `tiebreak`, `df` must hold one row per (group, order) value;
+    otherwise (order, *tiebreak) must be unique per group.
     """
     group = list(group)
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -37,11 +40,12 @@ def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequ
         F.percentile_approx(order, probs, 10 * n_buckets).alias("_bounds")) if probs else None
     if bounds is not None:
         # One row per group: adaptive execution broadcasts it when small.
-        x = df.join(bounds, group).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col(order)))).drop("_bounds")
+        before_me = (lambda b: b > F.col(order)) if descending else (lambda b: b < F.col(order))
+        x = df.join(bounds, group).withColumn("_bucket", F.size(F.filter("_bounds", before_me))).drop("_bounds")
     else:
         x = df.withColumn("_bucket", F.lit(0))
-    within = (Window.partitionBy(*group, "_bucket").orderBy(F.desc(order))
+    direction = F.desc if descending else F.asc
+    within = (Window.partitionBy(*group, "_bucket").orderBy(direction(order), *[F.asc(t) for t in tiebreak])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values])
     totals = x.groupBy(*group, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
