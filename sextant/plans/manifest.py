@@ -222,3 +222,45 @@ def prediction_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 PREDICTION_CSV_ROUNDTRIP_SQL = ATTACH_PREDICTIONS_SQL
+
+
+def _arff_attributes():
+    from sextant.sources.arff import Attribute
+    return [Attribute(n, k, d) for n, k, d in schema.PASSENGER_COLUMNS]
+
+
+def export_manifest_arff(spark: SparkSession, data_dir: str, folder: str, files: int | None = None) -> dict:
+    """Write the current labelled manifest's declared columns as ARFF files under `folder`."""
+    from sextant.sources.arff import write_arff
+    cur = _current(spark, data_dir).select(*[n for n, _, _ in schema.PASSENGER_COLUMNS])
+    return write_arff(cur, folder, _arff_attributes(), relation="passengers", files=files)
+
+
+def arff_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Convert the current manifest to ARFF files; describe each attribute as the written header declares it."""
+    from sextant.sources.arff import read_header
+    folder = folder or shared_dir(spark, "manifest-arff")
+    written = export_manifest_arff(spark, data_dir, folder)
+    attrs = read_header(folder)
+    rows = [(i, a.name, a.kind, list(a.domain) if a.domain else None, int(written["data_rows"]))
+            for i, a in enumerate(attrs)]
+    return spark.createDataFrame(rows, "position int, name string, kind string, domain array<string>, "
+                                       "data_rows bigint")
+
+
+def arff_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder of ARFF files into a table typed by their header."""
+    from sextant.sources.arff import read_arff
+    return read_arff(spark, folder)
+
+
+ARFF_EXPORT_SQL = _CURRENT_SQL + """
+SELECT * FROM (VALUES (0, 'survived', 'nominal', ['0', '1']), (1, 'pclass', 'numeric', NULL),
+                      (2, 'name', 'string', NULL), (3, 'sex', 'nominal', ['male', 'female']),
+                      (4, 'age', 'numeric', NULL), (5, 'sibsp', 'numeric', NULL), (6, 'parch', 'numeric', NULL),
+                      (7, 'ticket', 'string', NULL), (8, 'fare', 'numeric', NULL), (9, 'cabin', 'string', NULL),
+                      (10, 'embarked', 'nominal', ['Q', 'S', 'C'])) t(position, name, kind, domain),
+     (SELECT count(*) AS data_rows FROM cur)"""
+
+ARFF_SCAN_SQL = _CURRENT_SQL + """
+SELECT survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked FROM cur"""
