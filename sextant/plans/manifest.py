@@ -264,3 +264,30 @@ SELECT * FROM (VALUES (0, 'survived', 'nominal', ['0', '1']), (1, 'pclass', 'num
 
 ARFF_SCAN_SQL = _CURRENT_SQL + """
 SELECT survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked FROM cur"""
+
+
+# Standard CSV: double quotes, a quote inside a field written twice, empty field for null.
+STANDARD_CSV = {"quote": '"', "escape": '"'}
+
+
+def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a passenger CSV with a header and inferred types, naming columns in any case, and derive deck.
+
+    name, ticket and cabin are declared text so inference never re-types them.
+    """
+    from sextant.sources.csv import read_inferred_csv
+    raw = read_inferred_csv(spark, path, text_columns=("name", "ticket", "cabin", "sex", "embarked"),
+                            options=STANDARD_CSV)
+    c = F.col
+    return raw.select(
+        c("passengerid").cast("bigint").alias("passenger_id"), c("survived").cast("int").alias("survived"),
+        c("pclass").cast("double").alias("pclass"), c("name").alias("name"), c("sex").alias("sex"),
+        c("age").cast("double").alias("age"), c("sibsp").cast("double").alias("sibsp"),
+        c("parch").cast("double").alias("parch"), c("ticket").alias("ticket"), c("fare").cast("double").alias("fare"),
+        c("cabin").alias("cabin"), c("embarked").alias("embarked"),
+        c("loadedat").cast("timestamp").alias("loaded_at"), deck(c("cabin")).alias("deck"))
+
+
+CSV_SCAN_INFERRED_SQL = _CURRENT_SQL + """
+SELECT passenger_id, survived::INT AS survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked,
+       loaded_at, CASE WHEN length(cabin) > 0 THEN substring(cabin, 1, 1) END AS deck FROM cur"""

@@ -74,7 +74,7 @@ def train_forest(spark: SparkSession, data_dir: str, model_dir: str, depth: int
     return model, summary
 
 
-def _saved_model(spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> str:
+def saved_model(spark: SparkSession, data_dir: str, kind: str, model_dir: str | None) -> str:
     if model_dir:
         return model_dir
     key = (spark.sparkContext.applicationId, data_dir, kind)
@@ -104,7 +104,7 @@ def score_boarding(spark: SparkSession, data_dir: str, model: ens.TabularModel)
 def forest_batch_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Load the saved forest once, score the boarding list and write the prediction CSV."""
-    model = ens.TabularModel.load(_saved_model(spark, data_dir, "forest", model_dir), spark)
+    model = ens.TabularModel.load(saved_model(spark, data_dir, "forest", model_dir), spark)
     scored = score_boarding(spark, data_dir, model)
     out = scored.select("passenger_id", F.col("y_forest").cast("string").alias("survived"),
                         F.col("p_forest").alias("probability"), *BOARDING_COLUMNS)
@@ -176,7 +176,7 @@ def ensemble_train_save(spark: SparkSession, data_dir: str, model_dir: str | Non
 def ensemble_batch_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Label every boarding-list passenger by member vote and write the prediction CSV."""
-    model = ens.TabularModel.load(_saved_model(spark, data_dir, "ensemble", model_dir), spark)
+    model = ens.TabularModel.load(saved_model(spark, data_dir, "ensemble", model_dir), spark)
     scored = score_boarding(spark, data_dir, model).withColumn("votes", model.votes())
     out = scored.select("passenger_id",
                         F.when(F.col("votes") >= model.min_votes(), "1").otherwise("0").alias("survived"),

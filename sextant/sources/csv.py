@@ -36,7 +36,7 @@ FULL_TIMESTAMPS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": LO
 
 
 def read_inferred_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = (),
-                      sampling_ratio: float = 1.0) -> DataFrame:
+                      sampling_ratio: float = 1.0, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV with a header and inferred types; `text_columns` (any case) stay strings.
 
     Column names resolve case-insensitively, so callers may say "survived"
@@ -45,7 +45,7 @@ def read_inferred_csv(spark: SparkSession, path: str, text_columns: Sequence[str
     """
     opts = {"header": "true", "inferSchema": "true", "samplingRatio": str(sampling_ratio),
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "multiLine": "false"}
+            "multiLine": "false", **dict(options or {})}
     inferred = spark.read.options(**opts).csv(path).schema
     want_text = {c.lower() for c in text_columns}
     fields = [T.StructField(f.name, T.StringType() if f.name.lower() in want_text else f.dataType)
