@@ -48,12 +48,34 @@ def split_records(digits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def unsigned_pixels(col: str = "pixels") -> Column:
-    """Binary pixels as array<int> of unsigned byte values 0..255, natively (no Python)."""
-    h = F.hex(F.col(col))
-    n = F.length(F.col(col))
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(idx, lambda i: F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int"))
+def unsigned_pixels(df: DataFrame, col: str = "pixels") -> DataFrame:
+    """Replace binary `col` by array<int> of its unsigned byte values (0xC8 is 200, never -56).
+
+    Works on whole Arrow batches: the binary column's offsets and data buffer
+    become a list array's offsets and values without touching single rows.
+    """
+    import pyarrow as pa
+    ship_package(df.sparkSession)
+    names = df.columns
+    pos = names.index(col)
+
+    def convert(batches):
+        for rb in batches:
+            arr = rb.column(pos)
+            if arr.null_count:
+                raise ValueError(f"null {col}")
+            offsets = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset:arr.offset + len(arr) + 1]
+            data = np.frombuffer(arr.buffers()[2], dtype=np.uint8) if arr.buffers()[2] is not None \
+                else np.zeros(0, np.uint8)
+            values = data[offsets[0]:offsets[-1]].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), pa.array(values))
+            cols = list(rb.columns)
+            cols[pos] = lists
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" if f.name != col else f"`{col}` array<int>"
+              for f in df.schema.fields]
+    return df.mapInArrow(convert, ", ".join(fields))
 
 
 # Network maths ------------------------------------------------------------------

@@ -31,8 +31,7 @@ def digit_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or shared_dir(spark, "digits")
     valid, quarantine = dg.split_records(read_table(spark, data_dir, "digits"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    decoded = valid.select("digit_id", "split", "label", "n_rows", "n_cols",
-                           dg.unsigned_pixels().alias("pixels"))
+    decoded = dg.unsigned_pixels(valid.select("digit_id", "split", "label", "n_rows", "n_cols", "pixels"))
     decoded.write.mode("overwrite").parquet(f"{out_dir}/digits")
     return spark.read.parquet(f"{out_dir}/digits")
 
@@ -174,7 +173,8 @@ SELECT digit_id, split, label, n_rows, n_cols,
 FROM v"""
 
 DIGIT_IDX_SCAN_SQL = _VALID_SQL + """
-SELECT source_file, (row_number() OVER (PARTITION BY source_file ORDER BY digit_id) - 1)::BIGINT AS record, label,
+SELECT source_file, (row_number() OVER (PARTITION BY source_file ORDER BY digit_id, label, pixels) - 1)::BIGINT AS record,
+       label,
        list_transform(range(octet_length(pixels)),
                       lambda i: ('0x' || substr(hex(pixels), (2 * i + 1)::INT, 2))::INT) AS pixels
 FROM v"""

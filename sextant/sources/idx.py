@@ -59,10 +59,11 @@ def write_idx(records: DataFrame, out_dir: str, file_col: str = "source_file", o
     counts = records.groupBy(file_col).agg(F.count("*").alias("_count"),
                                            F.first("n_rows").alias("_rows"), F.first("n_cols").alias("_cols"))
     parts = max(1, records.sparkSession.sparkContext.defaultParallelism)
+    # Records sharing an order value (one id, several records) are ordered by their content.
     rows = (records.select(file_col, order_col, "label", "pixels")
             .join(counts, file_col)
             .repartition(parts, file_col)
-            .sortWithinPartitions(file_col, order_col))
+            .sortWithinPartitions(file_col, order_col, "label", "pixels"))
     base = out_dir
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
