@@ -27,6 +27,19 @@ def read_images(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
 
 
+def list_files(folder: str) -> list[str]:
+    """Paths of the regular files directly in `folder` (local, HDFS or object store)."""
+    import pyarrow.fs as pafs
+    fs, root = (pafs.LocalFileSystem(), folder) if "://" not in folder else pafs.FileSystem.from_uri(folder)
+    infos = fs.get_file_info(pafs.FileSelector(root))
+    return sorted(i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith((".", "_")))
+
+
+def normal_path(col: str = "path"):
+    """A file URI reduced to its path, so listings from different sources compare equal."""
+    return F.regexp_replace(F.col(col), r"^file:/+", "/")
+
+
 def photo_id_from_path(path: str = "path"):
     """The photo id a file is named from: the digits of its base name."""
     return F.regexp_extract(F.col(path), r"([0-9]+)[^/]*$", 1).cast("bigint")

@@ -10,9 +10,18 @@ from sextant.sources.tables import read_table
 
 
 def decoded_photos(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(decoded, rejected) for a folder of photo files named from their photo id."""
+    """(decoded, rejected) for a folder of photo files named from their photo id.
+
+    Rejected files are the files of the folder's listing without a decoded
+    image; the listing (names only) comes from the filesystem because Spark's
+    file sources skip empty files.
+    """
     images = vision.read_images(spark, folder).withColumn("photo_id", vision.photo_id_from_path())
-    return images.where("ok"), images.where(~F.col("ok")).select("path")
+    decoded = images.where("ok")
+    listed = spark.createDataFrame([(p,) for p in vision.list_files(folder)], "path string")
+    rejected = listed.join(decoded.select(vision.normal_path("path").alias("_p")),
+                           vision.normal_path("path") == F.col("_p"), "left_anti")
+    return decoded, rejected
 
 
 def photo_decode(spark: SparkSession, folder: str, rejected_dir: str | None = None) -> DataFrame:

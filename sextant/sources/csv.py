@@ -31,8 +31,9 @@ PREDICTION_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# Writers spell out microseconds; readers parse ISO-8601 with any fraction.
-FULL_TIMESTAMPS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": LOCAL_TIMESTAMP_FORMAT}
+# Writers spell out microseconds (readers parse ISO-8601 with any fraction) and write an
+# empty string as a quoted empty value, which reads back as empty rather than null.
+WRITE_ONLY = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": LOCAL_TIMESTAMP_FORMAT, "emptyValue": "''"}
 
 
 def read_inferred_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = (),
@@ -66,7 +67,7 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
 
 def write_prediction_csv(df: DataFrame, path: str) -> None:
     """Write all columns in the prediction dialect, replacing earlier output."""
-    df.write.mode("overwrite").options(**PREDICTION_DIALECT, **FULL_TIMESTAMPS).csv(path)
+    df.write.mode("overwrite").options(**PREDICTION_DIALECT, **WRITE_ONLY).csv(path)
 
 
 def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
