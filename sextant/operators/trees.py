@@ -244,9 +244,19 @@ def load_member(family: str, path: str, spark: SparkSession):
     return PipelineModel.load(path)
 
 
-def describe(model) -> str:
-    """A short text description of a fitted member, for reports."""
+def describe(model) -> dict:
+    """Structure of a fitted member: its final learner, trees, nodes, depth and a one-line summary."""
     if isinstance(model, BayesTreeModel):
-        return json.dumps({"leaves": len({r[0] for r in model.table}), "table_rows": len(model.table)})
+        tree = model.router.stages[0]
+        return {"learner": "DecisionTree+NaiveBayes", "trees": 1, "nodes": tree.numNodes, "depth": tree.depth,
+                "summary": json.dumps({"leaves": len({r[0] for r in model.table}), "table_rows": len(model.table)})}
     last = model.stages[-1]
-    return getattr(last, "toDebugString", str(last)).splitlines()[0]
+    kind = type(last).__name__.replace("ClassificationModel", "").replace("Model", "")
+    if hasattr(last, "trees"):
+        return {"learner": kind, "trees": last.getNumTrees, "nodes": last.totalNumNodes,
+                "depth": max(t.depth for t in last.trees), "summary": last.toDebugString.splitlines()[0]}
+    if hasattr(last, "numNodes"):
+        return {"learner": kind, "trees": 1, "nodes": last.numNodes, "depth": last.depth,
+                "summary": last.toDebugString.splitlines()[0]}
+    return {"learner": kind, "trees": 0, "nodes": 0, "depth": 0,
+            "summary": f"{last.numFeatures} coefficients, intercept {last.intercept:.6f}"}

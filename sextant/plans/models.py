@@ -231,3 +231,12 @@ def functional_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree sized on a held-out tenth; probability and label per boarding passenger."""
     return _fit_and_score(spark, data_dir, "reduced_error_tree")
+
+
+def ensemble_describe(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Per member of the saved ensemble: its learner, trees, nodes, depth and a one-line summary."""
+    model = ens.TabularModel.load(saved_model(spark, data_dir, "ensemble", model_dir), spark)
+    rows = [(i + 1, fam, *[trees.describe(m)[k] for k in ("learner", "trees", "nodes", "depth", "summary")])
+            for i, (fam, m) in enumerate(model.members.items())]
+    return spark.createDataFrame(rows, "member int, family string, learner string, trees int, nodes int, "
+                                       "depth int, summary string")
