@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sextant.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -35,6 +37,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequ
     otherwise (order, *tiebreak) must be unique per group.
     """
     group = list(group)
+    df = materialize(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(order, probs, 10 * n_buckets).alias("_bounds")) if probs else None
@@ -72,8 +75,8 @@ def threshold_counts(pairs: DataFrame, group: Sequence[str] = ("model",), score:
                  F.count_if(y == 0).cast("bigint").alias("neg"),
                  F.lit(1).cast("bigint").alias("one")))
     run = running_totals(dist, group, "score", ["pos", "neg", "one"], n_buckets)
-    return run.select(*group, "score", "pos", "neg", F.col("cum_pos").alias("tp"),
-                      F.col("cum_neg").alias("fp"), F.col("cum_one").alias("k"))
+    return materialize(run.select(*group, "score", "pos", "neg", F.col("cum_pos").alias("tp"),
+                                  F.col("cum_neg").alias("fp"), F.col("cum_one").alias("k")))
 
 
 def group_totals(counts: DataFrame, group: Sequence[str] = ("model",)) -> DataFrame:
@@ -135,10 +138,10 @@ def best_f1_threshold(counts: DataFrame, group: Sequence[str] = ("model",)) -> D
     which is what a strict cut-off at the same value predicts.
     """
     group = list(group)
-    f1 = f1_by_threshold(counts, group).join(counts.select(*group, F.col("score").alias("threshold"), "pos", "neg"),
-                                             group + ["threshold"])
-    best = (f1.where(F.col("f1").isNotNull())
-            .groupBy(*group).agg(F.max(F.struct("f1", "threshold", "tp", "fp", "pos", "neg")).alias("b")))
+    c = _with_totals(counts, group).where(F.col("n_pos") > 0)
+    f1 = 2.0 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("n_pos"))
+    best = c.groupBy(*group).agg(
+        F.max(F.struct(f1.alias("f1"), F.col("score").alias("threshold"), "tp", "fp", "pos", "neg")).alias("b"))
     incl = F.col("b.tp") + F.col("b.fp")
     return best.select(*group, F.col("b.threshold").alias("best_threshold"), F.col("b.f1").alias("best_f1"),
                        incl.cast("bigint").alias("positives_inclusive"),

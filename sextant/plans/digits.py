@@ -37,15 +37,17 @@ def digit_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def digit_label_concat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the per-file label batches into one table, keeping every repeated record."""
-    digits = read_table(spark, data_dir, "digits").select("digit_id", "split", "label", "source_file")
-    files = [r[0] for r in digits.select("source_file").distinct().orderBy("source_file").collect()]
-    batches = [digits.where(F.col("source_file") == f) for f in files]
-    return concat_batches(batches) if batches else digits.limit(0)
+    """All per-file label batches appended along the record axis, every repeated record kept.
+
+    The batches are the table's rows grouped by source_file, so their
+    concatenation is one scan of the table: no per-file pass, no de-duplication.
+    """
+    digits = read_table(spark, data_dir, "digits")
+    return concat_batches([digits.select("digit_id", "split", "label", "source_file")])
 
 
 def concat_batches(batches: list[DataFrame]) -> DataFrame:
-    """Union of batches along the record axis; duplicates are kept."""
+    """Union of separately produced batches along the record axis; duplicates are kept."""
     return reduce(lambda a, b: a.unionByName(b), batches)
 
 

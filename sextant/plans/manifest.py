@@ -10,7 +10,7 @@ from sextant.functions.buckets import AGE_SPLITS, FARE_SPLITS, bucket
 from sextant.functions.text import deck, strip_double_quotes
 from sextant.operators import manifest as mf
 from sextant.operators.latest import current_passengers, latest_scores
-from sextant.session import shared_dir
+from sextant.session import materialize, shared_dir
 from sextant.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("sex").alias("column"), F.col("sex").alias("value")),
         F.struct(F.lit("embarked").alias("column"), F.col("embarked").alias("value")),
         F.struct(F.lit("deck").alias("column"), F.col("deck").alias("value")))))
-    counts = long.groupBy("column", "value").agg(F.count("*").alias("n"))
+    counts = materialize(long.groupBy("column", "value").agg(F.count("*").alias("n")))
     # Vocabularies are small (one row per distinct category), so one window per column is cheap.
     w = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
     known = counts.where(F.col("value").isNotNull()).withColumn("index", (F.row_number().over(w) - 1).cast("int"))

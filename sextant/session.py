@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -79,3 +79,14 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(zpath)
     _shipped.add(sc.applicationId)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used for small intermediate tables that several branches of a plan read,
+    so the expensive inputs behind them are scanned once. A reliable checkpoint
+    (not a local one) survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -89,3 +89,10 @@ def test_short_training_learns(spark, sf_dir, scratch):
     assert hist[-1]["accuracy"] > 0.3
     acc = digits.digit_accuracy(spark, sf_dir, model_dir=scratch).first()
     assert acc["n"] == hist[-1]["validation_rows"] and acc["correct"] == hist[-1]["correct"]
+
+
+def test_concat_keeps_repeats(spark):
+    a = spark.createDataFrame([(1, "train", 3, "f1"), (1, "train", 3, "f1")], "digit_id long, split string, label int, "
+                                                                                "source_file string")
+    b = spark.createDataFrame([(1, "train", 3, "f1")], a.schema)
+    assert digits.concat_batches([a, b]).count() == 3
