@@ -270,3 +270,14 @@ WITH s AS (SELECT * FROM (SELECT DISTINCT * FROM model_scores)
 SELECT passenger_id, count(predicted)::INT AS members, count(*) FILTER (WHERE predicted = 1)::INT AS votes,
        (count(*) FILTER (WHERE predicted = 1) >= 3)::INT AS label
 FROM s GROUP BY passenger_id"""
+
+ROC_AUC_BINNED_SQL = _COUNTS_SQL + """,
+     g AS (SELECT model, P, N, n_scores, ceil(n_scores / 1000.0) AS g FROM tot WHERE P > 0 AND N > 0),
+     pts AS (SELECT model, (k // g)::INT AS point, fp / N AS fpr, tp / P AS tpr FROM tc JOIN g USING (model)
+             WHERE k % g = 0
+             UNION ALL SELECT model, 0, 0.0, 0.0 FROM g
+             UNION ALL SELECT model, (floor(n_scores / g) + 1)::INT, 1.0, 1.0 FROM g),
+     seg AS (SELECT model, fpr, tpr, lag(fpr) OVER w AS f0, lag(tpr) OVER w AS t0
+             FROM pts WINDOW w AS (PARTITION BY model ORDER BY point))
+SELECT model, P AS positives, N AS negatives, sum(coalesce((fpr - f0) * (tpr + t0) / 2, 0)) AS auc
+FROM seg JOIN g USING (model) GROUP BY model, P, N"""

@@ -25,6 +25,7 @@ CASES = [
     (evaluation.f1_by_threshold, evaluation.F1_BY_THRESHOLD_SQL),
     (evaluation.best_f1_threshold, evaluation.BEST_F1_THRESHOLD_SQL),
     (evaluation.roc_curve_binned, evaluation.ROC_CURVE_BINNED_SQL),
+    (evaluation.roc_auc_binned, evaluation.ROC_AUC_BINNED_SQL),
     (evaluation.apply_threshold, evaluation.APPLY_THRESHOLD_SQL),
     (evaluation.ensemble_vote, evaluation.ENSEMBLE_VOTE_SQL),
     (manifest.manifest_ingest, manifest.MANIFEST_INGEST_SQL),
