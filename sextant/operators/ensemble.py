@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.operators import tabular, trees
+from sextant.session import checkpoint_root
 
 
 @dataclass
@@ -65,6 +66,7 @@ class TabularModel:
 def fit_tabular(train: DataFrame, families=trees.FAMILIES, fitters=None) -> TabularModel:
     """Fit the feature pipeline, then every member on the same cached feature table."""
     fitters = {**trees.FITTERS, **(fitters or {})}
+    checkpoint_root(train.sparkSession)
     features = tabular.fit_features(train)
     prepared = features.transform(train).persist()
     try:

@@ -45,6 +45,9 @@ FOREST_TREES, FOREST_SUBSET = 500, "3"
 FOREST_DEPTH = 8
 DEPTH_GRID = (2, 4, 6, 8)
 SEED = 42
+# Tree growth settings that change speed, not the model: memory for split statistics per pass
+# (more nodes split per pass over the data) and node ids cached (and checkpointed) between passes.
+GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 def _cols(family: str) -> dict:
@@ -59,12 +62,12 @@ def _tmp_cols(family: str) -> dict:
 def fit_forest(train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
                seed: int = SEED) -> PipelineModel:
     rf = RandomForestClassifier(numTrees=trees, impurity="entropy", featureSubsetStrategy=FOREST_SUBSET,
-                                maxDepth=depth, minInstancesPerNode=1, seed=seed, **_cols("forest"))
+                                maxDepth=depth, minInstancesPerNode=1, seed=seed, **GROWTH, **_cols("forest"))
     return Pipeline(stages=[rf]).fit(train)
 
 
 def fit_best_first_tree(train: DataFrame, folds: int = 10, seed: int = SEED) -> PipelineModel:
-    dt = DecisionTreeClassifier(impurity="gini", seed=seed, **_cols("best_first_tree"))
+    dt = DecisionTreeClassifier(impurity="gini", seed=seed, **GROWTH, **_cols("best_first_tree"))
     grid = ParamGridBuilder().addGrid(dt.maxDepth, list(DEPTH_GRID)).build()
     ev = MulticlassClassificationEvaluator(metricName="accuracy", predictionCol="pred_best_first_tree")
     cv = CrossValidator(estimator=dt, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, seed=seed,
@@ -74,12 +77,12 @@ def fit_best_first_tree(train: DataFrame, folds: int = 10, seed: int = SEED) ->
 
 def fit_c45_tree(train: DataFrame, depth: int = 12, seed: int = SEED) -> PipelineModel:
     dt = DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, maxDepth=depth, seed=seed,
-                                **_cols("c45_tree"))
+                                **GROWTH, **_cols("c45_tree"))
     return Pipeline(stages=[dt]).fit(train)
 
 
 def fit_reduced_error_tree(train: DataFrame, seed: int = SEED) -> PipelineModel:
-    dt = DecisionTreeClassifier(impurity="entropy", seed=seed, **_cols("reduced_error_tree"))
+    dt = DecisionTreeClassifier(impurity="entropy", seed=seed, **GROWTH, **_cols("reduced_error_tree"))
     grid = ParamGridBuilder().addGrid(dt.maxDepth, list(DEPTH_GRID)).build()
     ev = MulticlassClassificationEvaluator(metricName="accuracy", predictionCol="pred_reduced_error_tree")
     tvs = TrainValidationSplit(estimator=dt, estimatorParamMaps=grid, evaluator=ev, trainRatio=0.9, seed=seed,
@@ -106,7 +109,7 @@ def fit_functional_tree(train: DataFrame, depth: int = 5, seed: int = SEED) -> P
         VectorSlicer(inputCol="_ft_r", outputCol="_ft_margin", indices=[1]),
         VectorAssembler(inputCols=["features", "_ft_margin"], outputCol="_ft_x"),
         DecisionTreeClassifier(featuresCol="_ft_x", impurity="entropy", maxDepth=depth, seed=seed,
-                               **_cols("functional_tree")),
+                               **GROWTH, **_cols("functional_tree")),
     ]).fit(train)
 
 

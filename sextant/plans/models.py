@@ -88,6 +88,17 @@ def saved_model(spark: SparkSession, data_dir: str, kind: str, model_dir: str |
     return _saved[key]
 
 
+_loaded: dict = {}
+
+
+def load_model(spark: SparkSession, path: str) -> ens.TabularModel:
+    """Load a saved model once per application; later jobs reuse the loaded copy."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _loaded:
+        _loaded[key] = ens.TabularModel.load(path, spark)
+    return _loaded[key]
+
+
 def forest_train_save(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the 500-tree forest on the current labelled manifest and save it."""
     model_dir = model_dir or shared_dir(spark, "forest-model")
@@ -104,15 +115,27 @@ def score_boarding(spark: SparkSession, data_dir: str, model: ens.TabularModel)
 def forest_batch_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Load the saved forest once, score the boarding list and write the prediction CSV."""
-    model = ens.TabularModel.load(saved_model(spark, data_dir, "forest", model_dir), spark)
+    model = load_model(spark, saved_model(spark, data_dir, "forest", model_dir))
     scored = score_boarding(spark, data_dir, model)
     out = scored.select("passenger_id", F.col("y_forest").cast("string").alias("survived"),
                         F.col("p_forest").alias("probability"), *BOARDING_COLUMNS)
     out_dir = out_dir or shared_dir(spark, "forest-predictions")
     write_prediction_csv(out, out_dir)
+    _written[(spark.sparkContext.applicationId, data_dir, "forest")] = out_dir
     return read_prediction_csv(spark, out_dir, PREDICTION_SCHEMA, NOMINAL, DECLARED_DOMAINS)
 
 
+_written: dict = {}
+
+
+def _prediction_file(spark: SparkSession, data_dir: str, kind: str, predict) -> str:
+    """The prediction file this application's scoring job wrote, writing it first if needed."""
+    key = (spark.sparkContext.applicationId, data_dir, kind)
+    if key not in _written:
+        predict(spark, data_dir)
+    return _written[key]
+
+
 def _verify(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataFrame:
     truth = latest_outcomes(read_table(spark, data_dir, "outcomes").select("passenger_id", "survived",
                                                                            "recorded_at"))
@@ -127,8 +150,7 @@ def _verify(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataF
 def forest_verify(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:
     """Evaluate the forest's written predictions against outcomes, priors from the training manifest."""
     if predictions_dir is None:
-        predictions_dir = shared_dir(spark, "forest-predictions")
-        forest_batch_predict(spark, data_dir, out_dir=predictions_dir)
+        predictions_dir = _prediction_file(spark, data_dir, "forest", forest_batch_predict)
     pred = read_prediction_csv(spark, predictions_dir, PREDICTION_SCHEMA, NOMINAL, DECLARED_DOMAINS)
     return _verify(spark, data_dir, pred)
 
@@ -176,21 +198,21 @@ def ensemble_train_save(spark: SparkSession, data_dir: str, model_dir: str | Non
 def ensemble_batch_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                            out_dir: str | None = None) -> DataFrame:
     """Label every boarding-list passenger by member vote and write the prediction CSV."""
-    model = ens.TabularModel.load(saved_model(spark, data_dir, "ensemble", model_dir), spark)
+    model = load_model(spark, saved_model(spark, data_dir, "ensemble", model_dir))
     scored = score_boarding(spark, data_dir, model).withColumn("votes", model.votes())
     out = scored.select("passenger_id",
                         F.when(F.col("votes") >= model.min_votes(), "1").otherwise("0").alias("survived"),
                         "votes", *BOARDING_COLUMNS)
     out_dir = out_dir or shared_dir(spark, "ensemble-predictions")
     write_prediction_csv(out, out_dir)
+    _written[(spark.sparkContext.applicationId, data_dir, "ensemble")] = out_dir
     return read_prediction_csv(spark, out_dir, VOTE_SCHEMA, NOMINAL, DECLARED_DOMAINS)
 
 
 def ensemble_verify(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:
     """Evaluate the ensemble's written hard votes against outcomes, priors from the training manifest."""
     if predictions_dir is None:
-        predictions_dir = shared_dir(spark, "ensemble-predictions")
-        ensemble_batch_predict(spark, data_dir, out_dir=predictions_dir)
+        predictions_dir = _prediction_file(spark, data_dir, "ensemble", ensemble_batch_predict)
     pred = read_prediction_csv(spark, predictions_dir, VOTE_SCHEMA, NOMINAL, DECLARED_DOMAINS)
     pred = pred.withColumn("probability", F.when(F.col("survived") == "1", 1.0).otherwise(0.0))
     return _verify(spark, data_dir, pred)
@@ -235,7 +257,7 @@ def holdout_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_describe(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per member of the saved ensemble: its learner, trees, nodes, depth and a one-line summary."""
-    model = ens.TabularModel.load(saved_model(spark, data_dir, "ensemble", model_dir), spark)
+    model = load_model(spark, saved_model(spark, data_dir, "ensemble", model_dir))
     rows = [(i + 1, fam, *[trees.describe(m)[k] for k in ("learner", "trees", "nodes", "depth", "summary")])
             for i, (fam, m) in enumerate(model.members.items())]
     return spark.createDataFrame(rows, "member int, family string, learner string, trees int, nodes int, "

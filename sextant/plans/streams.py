@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators.ensemble import TabularModel
 from sextant.plans import models
 from sextant.session import shared_dir
 from sextant.sources.tables import read_table
@@ -15,7 +14,7 @@ from sextant.streaming.jobs import file_stream, pair_outcomes_stream, score_stre
 def boarding_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Score passengers with the saved forest as boarding-list files arrive; append to a restartable table."""
-    model = TabularModel.load(models.saved_model(spark, data_dir, "forest", model_dir), spark)
+    model = models.load_model(spark, models.saved_model(spark, data_dir, "forest", model_dir))
     schema = read_table(spark, data_dir, "boarding_list").schema
     stream = file_stream(spark, data_dir, "boarding_list.parquet", schema)
 
