@@ -127,9 +127,18 @@ def pixels_matrix(col: pd.Series, width: int = LAYER_SIZES[0]) -> np.ndarray:
     return np.frombuffer(buf, dtype=np.uint8).reshape(-1, width).astype(np.float64) / PIXEL_SCALE
 
 
-def network_from_table(layer_weights: DataFrame, sizes: Sequence[int] = LAYER_SIZES) -> DenseNet:
-    """Build the network from a (layer, unit, weights, bias) table of fixed size; copies collapse."""
+def network_from_table(layer_weights: DataFrame, sizes: Sequence[int] | None = None) -> DenseNet:
+    """Build the network from a (layer, unit, weights, bias) table of fixed size; copies collapse.
+
+    Layer sizes are read from the table when not given: layer L has as many
+    inputs as each of its weight lists and as many outputs as it has units.
+    """
     rows = layer_weights.select("layer", "unit", "weights", "bias").distinct().collect()
+    if sizes is None:
+        layers = sorted({int(r["layer"]) for r in rows})
+        first = next(r for r in rows if int(r["layer"]) == layers[0])
+        sizes = [len(first["weights"])] + [1 + max(int(r["unit"]) for r in rows if int(r["layer"]) == L)
+                                           for L in layers]
     ws = [np.zeros((sizes[i + 1], sizes[i])) for i in range(len(sizes) - 1)]
     bs = [np.zeros(s) for s in sizes[1:]]
     for r in rows:

@@ -143,3 +143,80 @@ def read_label_file(spark: SparkSession, path: str) -> DataFrame:
     lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("class_id", "line"))
     clean = F.regexp_replace(F.col("line"), "\r$", "")
     return lines.where(F.length(clean) > 0).select(F.col("class_id").cast("int"), clean.alias("class_name"))
+
+
+CLASSIFY_SCHEMA = "photo_id bigint, class_id int, probability double"
+
+
+def classify_images(decoded: DataFrame, network, class_names: DataFrame, size: int = 224) -> DataFrame:
+    """Top class, its name and probability per decoded image, from a dense network over the resized image.
+
+    The image is resized to size x size, laid out as RGB channel-height-width
+    floats (0-255, not normalised) and flattened into the network's input.
+    `network` is a fitted dense network (weights of fixed size, broadcast once
+    per executor); the first of equally probable classes wins.
+    """
+    from sextant.operators.digits import DenseNet, softmax
+    spark = decoded.sparkSession
+    ship_package(spark)
+    sizes = [network.weights[0].shape[1]] + [w.shape[0] for w in network.weights]
+    if sizes[0] != 3 * size * size:
+        raise ValueError(f"network takes {sizes[0]} inputs, images give {3 * size * size}")
+    bc = spark.sparkContext.broadcast(network.flat())
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net = DenseNet.from_flat(bc.value, sizes)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([resize_rgb(np.frombuffer(d, np.uint8).reshape(int(h), int(w), int(c))[:, :, 2::-1],
+                                     size, size).transpose(2, 0, 1).ravel()
+                          for d, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"])])
+            z = net.logits(x)
+            p = softmax(z)
+            top = z.argmax(axis=1)
+            yield pd.DataFrame({"photo_id": pdf["photo_id"], "class_id": top.astype(np.int32),
+                                "probability": p[np.arange(len(p)), top]})
+
+    scored = decoded.select("photo_id", "height", "width", "channels", "data").mapInPandas(score, CLASSIFY_SCHEMA)
+    names = F.broadcast(class_names.select("class_id", "class_name"))
+    return scored.join(names, "class_id", "left").select("photo_id", "class_id", "class_name", "probability")
+
+
+CANDIDATE_SCHEMA = ("photo_id bigint, box_id int, class_id int, score float, xmin float, ymin float, "
+                    "xmax float, ymax float")
+
+
+def detect_objects(decoded: DataFrame, load_detector, class_names: DataFrame, k: int = 3,
+                   size: int = 512) -> DataFrame:
+    """Best k boxes per decoded image from a detector, with names and pixel coordinates.
+
+    `load_detector()` is called once per Python worker and returns a function
+    from a batch of (3, size, size) RGB float images to, per image, an array of
+    candidates (class_id, score, xmin, ymin, xmax, ymax) in unit coordinates,
+    class -1 marking suppressed boxes. Candidates then go through the same
+    ranking as stored detector output.
+    """
+    ship_package(decoded.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        detect = load_detector()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([resize_rgb(np.frombuffer(d, np.uint8).reshape(int(h), int(w), int(c))[:, :, 2::-1],
+                                     size, size).transpose(2, 0, 1)
+                          for d, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"])])
+            out = []
+            for pid, cands in zip(pdf["photo_id"], detect(x)):
+                cands = np.asarray(cands, dtype=np.float64).reshape(-1, 6)
+                out.append(pd.DataFrame({"photo_id": pid, "box_id": np.arange(len(cands), dtype=np.int32),
+                                         "class_id": cands[:, 0].astype(np.int32),
+                                         **{c: cands[:, i + 1].astype(np.float32) for i, c in
+                                            enumerate(["score", "xmin", "ymin", "xmax", "ymax"])}}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    rows = decoded.select("photo_id", "height", "width", "channels", "data")
+    candidates = rows.mapInPandas(run, CANDIDATE_SCHEMA)
+    return top_detections(candidates, class_names, decoded.select("photo_id", "width", "height"), k)

@@ -38,6 +38,16 @@ def image_resize(spark: SparkSession, folder: str, size: int = 224) -> DataFrame
     return vision.resize_images(decoded, size, size)
 
 
+def classify_photo_folder(spark: SparkSession, folder: str, network_dir: str, data_dir: str,
+                          size: int = 224) -> DataFrame:
+    """Top class, name and probability per decodable photo of `folder`, from a dense network stored as a
+    (layer, unit, weights, bias) Parquet table at `network_dir`."""
+    from sextant.operators.digits import network_from_table
+    decoded, _ = decoded_photos(spark, folder)
+    net = network_from_table(spark.read.parquet(network_dir))
+    return vision.classify_images(decoded, net, read_table(spark, data_dir, "class_names"), size)
+
+
 def detection_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's three best detector boxes with class names and pixel coordinates."""
     return vision.top_detections(read_table(spark, data_dir, "detections"),

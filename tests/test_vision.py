@@ -97,3 +97,49 @@ def test_label_file_line_numbers(spark, scratch):
         f.write("aeroplane\n bicycle \n\nbird\r\n")
     rows = sorted(tuple(r) for r in vision.read_label_file(spark, path).collect())
     assert rows == [(0, "aeroplane"), (1, " bicycle "), (3, "bird")]
+
+
+def test_classify_images_matches_numpy(spark, scratch):
+    from sextant.operators.digits import DenseNet, softmax
+    imgs = _images(scratch)
+    rng = np.random.default_rng(9)
+    size = 8
+    # A made-up two-layer network over 8 x 8 RGB inputs, three classes.
+    net = DenseNet([rng.normal(0, 0.01, (5, 3 * size * size)), rng.normal(0, 0.5, (3, 5))],
+                   [np.zeros(5), np.array([0.1, 0.0, -0.1])])
+    names = spark.createDataFrame([(0, "cat"), (1, "dog")], "class_id int, class_name string")
+    decoded, _ = photos.decoded_photos(spark, scratch)
+    got = {r["photo_id"]: r for r in vision.classify_images(decoded, net, names, size=size).collect()}
+    assert set(got) == set(imgs)
+    for pid, img in imgs.items():
+        x = vision.resize_rgb(img, size, size).transpose(2, 0, 1).ravel()[None, :]
+        z = net.logits(x)
+        top = int(z.argmax())
+        assert got[pid]["class_id"] == top and abs(got[pid]["probability"] - softmax(z)[0, top]) < 1e-9
+        assert got[pid]["class_name"] == {0: "cat", 1: "dog"}.get(top)
+
+
+def test_detect_objects_ranks_candidates(spark, scratch):
+    def made_up_detector():
+        """A stand-in detector: four boxes per image, scored from the image's channel means."""
+        def detect(batch):
+            out = []
+            for img in batch:
+                m = img.mean(axis=(1, 2)) / 255.0
+                out.append([[0, m[0], 0.1, 0.1, 0.5, 0.5], [1, m[1], 0.2, 0.2, 0.9, 0.6],
+                            [-1, -1.0, 0, 0, 0, 0], [2, m[2], 0.0, 0.5, 0.4, 1.0]])
+            return out
+        return detect
+
+    imgs = _images(scratch)
+    names = spark.createDataFrame([(0, "red"), (1, "green"), (2, "blue")], "class_id int, class_name string")
+    decoded, _ = photos.decoded_photos(spark, scratch)
+    rows = vision.detect_objects(decoded, made_up_detector, names, k=3, size=16).collect()
+    for pid, img in imgs.items():
+        mine = sorted((r for r in rows if r["photo_id"] == pid), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == [1, 2, 3]
+        assert [r["score"] for r in mine] == sorted([r["score"] for r in mine], reverse=True)
+        assert all(r["class_id"] != -1 for r in mine)
+        h, w = img.shape[:2]
+        box = next(r for r in mine if r["class_id"] == 1)
+        assert abs(box["x_max"] - np.float32(0.9) * w) < 1e-9 and box["class_name"] == "green"
