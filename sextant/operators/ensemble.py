@@ -1,6 +1,6 @@
 """Tree ensemble: fit members on one cached table, vote, save and load as one model.
 
-The vote follows the original ensemble's rule: a row is labelled 1 when at
+The vote follows the ensemble's fixed rule: a row is labelled 1 when at
 least n // 2 of the n members predict 1 (3 of 7), which is not a majority and
 makes a one-member ensemble always say 1. Members are binary classifiers;
 each predicts 1 when its probability of class 1 exceeds 0.5.

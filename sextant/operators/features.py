@@ -1,4 +1,4 @@
-"""The notebook's passenger encoding as an MLlib pipeline.
+"""The survival model's passenger encoding as an MLlib pipeline.
 
 Stages, all fitted on every current passenger before incomplete rows are dropped:
 

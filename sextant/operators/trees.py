@@ -1,8 +1,8 @@
 """The ensemble's tree learners on MLlib.
 
-Each family keeps the model family of the original single-machine learner and
-trains on Spark's distributed decision trees; they do not reproduce those
-learners split for split:
+Each family is a classic single-machine tree learner's model family, trained
+on Spark's distributed decision trees (not a split-for-split reproduction of
+those learners):
 
 * forest: bagged random trees, entropy splits, 3 random features per split;
 * best_first_tree: a Gini tree whose size is chosen by 10-fold cross-validation;

@@ -124,7 +124,7 @@ def ensemble_vote(spark: SparkSession, data_dir: str, members=ENSEMBLE_MEMBERS)
     """The ensemble label from the members' reported predictions.
 
     A passenger is labelled 1 when at least len(members) // 2 members say 1,
-    the rule of the original ensemble (3 of 7, not a majority). A member whose
+    the ensemble's rule (3 of 7, not a majority). A member whose
     scoring failed casts no vote.
     """
     s = latest_scores(read_table(spark, data_dir, "model_scores")

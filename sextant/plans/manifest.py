@@ -1,4 +1,4 @@
-"""Jobs over the passenger manifest: cleaning, merging and the notebook's first steps."""
+"""Jobs over the passenger manifest: cleaning, merging and the first feature steps."""
 
 from __future__ import annotations
 
@@ -89,7 +89,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_fare_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age and fare bucket indexes at the notebook's fixed splits; out-of-range values fail."""
+    """Age and fare bucket indexes at the survival model's fixed splits; out-of-range values fail."""
     cur = _current(spark, data_dir)
     return cur.select("passenger_id", "age", bucket("age", AGE_SPLITS).alias("age_bucket"),
                       "fare", bucket("fare", FARE_SPLITS).alias("fare_bucket"))

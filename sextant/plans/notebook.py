@@ -1,4 +1,4 @@
-"""The survival notebook as jobs: encode passengers, export features, fit and tune a logistic model."""
+"""Survival model jobs: encode passengers, export features, fit and tune a logistic model."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from sextant.session import shared_dir
 from sextant.sources.csv import read_raw_csv, write_headerless_csv
 from sextant.sources.tables import read_table
 
-# The notebook's elastic-net logistic regression settings.
+# Elastic-net logistic regression settings of the survival model.
 MAX_ITER, REG_PARAM, ELASTIC_NET = 10, 0.3, 0.8
 
 
@@ -84,7 +84,7 @@ def fit_tuned_logistic(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def survival_logistic_tuning(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Training rows, features, non-zero coefficients, AUC and the F1-best threshold of the notebook model."""
+    """Training rows, features, non-zero coefficients, AUC and the F1-best threshold of the survival model."""
     model_dir = model_dir or shared_dir(spark, "survival-logistic")
     return fit_tuned_logistic(spark, data_dir, model_dir).summary
 
