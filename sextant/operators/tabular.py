@@ -19,6 +19,7 @@ from sextant import schema
 
 MISSING = -1.0
 FEATURE_COLUMNS = ("pclass", "sex_index", "age_filled", "sibsp_filled", "parch_filled", "fare_filled", "port_index")
+FEATURE_NAMES = ("pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
 
 
 def with_label(df: DataFrame) -> DataFrame:

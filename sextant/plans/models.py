@@ -262,3 +262,13 @@ def ensemble_describe(spark: SparkSession, data_dir: str, model_dir: str | None
             for i, (fam, m) in enumerate(model.members.items())]
     return spark.createDataFrame(rows, "member int, family string, learner string, trees int, nodes int, "
                                        "depth int, summary string")
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Which attributes drive the saved forest: impurity-based importance per feature, summing to 1."""
+    model = load_model(spark, saved_model(spark, data_dir, "forest", model_dir))
+    forest = model.members["forest"].stages[-1]
+    names = list(tabular.FEATURE_NAMES)
+    imp = forest.featureImportances.toArray()
+    rows = [(i, names[i], float(v)) for i, v in enumerate(imp)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")

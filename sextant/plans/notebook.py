@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sextant.operators import curves
 from sextant.operators.features import PassengerEncoding, active_names, fit_encoding, flatten_features
 from sextant.operators.latest import current_passengers
-from sextant.session import shared_dir
+from sextant.session import materialize, shared_dir
 from sextant.sources.csv import read_raw_csv, write_headerless_csv
 from sextant.sources.tables import read_table
 
@@ -58,6 +58,7 @@ def fit_tuned_logistic(spark: SparkSession, data_dir: str, model_dir: str | None
     """
     enc, encoded = _encode(spark, data_dir)
     train = encoded.where(F.col("survived").isNotNull()).withColumn("label", F.col("survived").cast("double"))
+    train = train.persist()
     lr = LogisticRegression(maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
                             standardization=True, fitIntercept=True)
     model = lr.fit(train)
@@ -74,6 +75,8 @@ def fit_tuned_logistic(spark: SparkSession, data_dir: str, model_dir: str | None
         F.lit(int((coef != 0).sum())).cast("int").alias("n_nonzero"),
         "auc", "best_threshold", "best_f1", "positives_strict"))
     summary = summary.withColumnRenamed(summary.columns[0], "n_rows").withColumn("n_rows", F.col("n_rows").cast("bigint"))
+    summary = materialize(summary)
+    train.unpersist()
     if model_dir:
         t = summary.select("best_threshold").first()[0]
         enc.model.write().overwrite().save(f"{model_dir}/encoding")

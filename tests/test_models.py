@@ -69,3 +69,9 @@ def test_unseen_values_are_scored(spark, fitted):
         "ticket string, fare double, cabin string, embarked string")
     r = model.transform(odd).first()
     assert all(0 <= r[f"p_{f}"] <= 1 for f in model.families)
+
+
+def test_feature_importances_cover_the_seven_features(fitted):
+    model, _, _ = fitted
+    imp = model.members["forest"].stages[-1].featureImportances.toArray()
+    assert len(imp) == 7 and abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
