@@ -12,7 +12,8 @@ in one task. Instead `running_totals` works in two levels:
    offset each bucket starts from, which is joined back.
 
 The result is exact whatever the quantile error: quantiles only decide how
-evenly the work is spread.
+evenly the work is spread. The bucket count grows with the largest group, so
+a window task holds about a million rows however large the input.
 """
 
 from __future__ import annotations
@@ -24,20 +25,29 @@ from pyspark.sql import functions as F
 
 from sextant.session import materialize
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS, MAX_BUCKETS, ROWS_PER_BUCKET = 16, 4096, 1_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets per group so one window task holds about ROWS_PER_BUCKET rows of the largest group."""
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
-                   n_buckets: int = DEFAULT_BUCKETS, prefix: str = "cum_", descending: bool = True,
+                   n_buckets: int | None = None, prefix: str = "cum_", descending: bool = True,
                    tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add `prefix + v` = sum of `v` over rows of the same group up to this row in `order`.
 
     With `descending` (the default) rows are taken from the highest `order`
     down. Without `tiebreak`, `df` must hold one row per (group, order) value;
-    otherwise (order, *tiebreak) must be unique per group.
+    otherwise (order, *tiebreak) must be unique per group. By default the
+    bucket count follows the size of the largest group.
     """
     group = list(group)
     df = materialize(df)
+    if n_buckets is None:
+        largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        n_buckets = bucket_count(int(largest))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group).agg(
         F.percentile_approx(order, probs, 10 * n_buckets).alias("_bounds")) if probs else None
@@ -62,7 +72,7 @@ def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequ
 
 
 def threshold_counts(pairs: DataFrame, group: Sequence[str] = ("model",), score: str = "score",
-                     label: str = "survived", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     label: str = "survived", n_buckets: int | None = None) -> DataFrame:
     """Per group and distinct score: pos, neg at the score; tp, fp at or above it; k its rank.
 
     k is 1 for the highest score of the group.

@@ -82,3 +82,9 @@ def test_best_threshold_prefers_higher_on_ties(spark):
     best = curves.best_f1_threshold(curves.threshold_counts(df)).first()
     assert best["best_threshold"] == 0.9
     assert (best["positives_inclusive"], best["positives_strict"]) == (1, 0)
+
+
+def test_bucket_count_grows_with_the_largest_group():
+    assert curves.bucket_count(10) == curves.MIN_BUCKETS
+    assert curves.bucket_count(50_000_000) == 50
+    assert curves.bucket_count(10**13) == curves.MAX_BUCKETS
