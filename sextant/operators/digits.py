@@ -28,11 +28,6 @@ LAYER_SIZES = (784, 128, 64, 10)
 PIXEL_SCALE = 256.0
 
 
-def pixel_count_ok() -> Column:
-    n = F.col("n_rows").cast("bigint") * F.col("n_cols")
-    return (F.col("n_rows") > 0) & (F.col("n_cols") > 0) & (F.length("pixels") == n)
-
-
 def record_id() -> Column:
     """A key for one distinct digit record (a digit_id may carry several records)."""
     return F.xxhash64("digit_id", "split", "label", "n_rows", "n_cols", "pixels", "source_file")

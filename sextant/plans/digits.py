@@ -130,10 +130,15 @@ def train_network(spark: SparkSession, data_dir: str, model_dir: str, epochs: in
                                           "accuracy double")
 
 
-def digit_mlp_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train the digit network for 10 epochs and report validation accuracy after each."""
+def digit_mlp_train(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                    shards: int = SHARDS) -> DataFrame:
+    """Train the digit network for 10 epochs and report validation accuracy after each.
+
+    Each shard is one task per epoch; on a cluster, set `shards` to the
+    parallelism the training data deserves (the result depends on it).
+    """
     model_dir = model_dir or shared_dir(spark, "digit-network")
-    out = train_network(spark, data_dir, model_dir)
+    out = train_network(spark, data_dir, model_dir, shards=shards)
     _trained[(spark.sparkContext.applicationId, data_dir)] = model_dir
     return out
 

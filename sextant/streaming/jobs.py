@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sextant.operators.latest import latest_outcomes, latest_per_key, latest_scores
