@@ -153,3 +153,14 @@ def apply_threshold(scores: DataFrame, threshold: float = 0.5, inclusive: bool =
     s = F.col(score)
     hit = s >= F.lit(threshold) if inclusive else s > F.lit(threshold)
     return scores.withColumn(out, F.when(s.isNull(), F.lit(None)).otherwise(hit.cast("int")).cast("int"))
+
+
+def calibration(pairs: DataFrame, group: Sequence[str] = ("model",), bins: int = 10) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, pairs, mean score and observed positive rate.
+
+    Bin b holds scores in [b / bins, (b + 1) / bins); a score of 1 falls in the last bin.
+    """
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return (pairs.groupBy(*group, b.alias("bin"))
+            .agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("survived").cast("double")).alias("observed_rate")))

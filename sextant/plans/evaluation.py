@@ -112,6 +112,11 @@ def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("n_neg").alias("negatives"), "auc")
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and score decile: pairs, mean predicted probability and observed survival rate."""
+    return evaluation.calibration(_pairs(spark, data_dir), bins=bins)
+
+
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5,
                     inclusive: bool = False) -> DataFrame:
     """0/1 labels from each model's latest scores at a cut-off, strict unless inclusive."""
@@ -281,3 +286,8 @@ ROC_AUC_BINNED_SQL = _COUNTS_SQL + """,
              FROM pts WINDOW w AS (PARTITION BY model ORDER BY point))
 SELECT model, P AS positives, N AS negatives, sum(coalesce((fpr - f0) * (tpr + t0) / 2, 0)) AS auc
 FROM seg JOIN g USING (model) GROUP BY model, P, N"""
+
+SCORE_CALIBRATION_SQL = _LATEST_SQL + """
+SELECT model, least(floor(score * 10), 9)::INT AS bin, count(*) AS n, avg(score) AS mean_score,
+       avg(survived::DOUBLE) AS observed_rate
+FROM pr GROUP BY ALL"""

@@ -20,35 +20,52 @@ def duckdb_rows(sql: str, data_dir: str):
     return names, cur.fetchall()
 
 
-def norm(v, digits: int = 6):
-    """A comparable form: doubles rounded, NaN kept apart from null, arrays as tuples."""
+def norm(v):
+    """A comparable form: NaN kept apart from null, arrays as tuples, timestamps naive."""
     if v is None:
         return None
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "asDict"):
-        return norm(tuple(v), digits)
+        return norm(tuple(v))
     if type(v).__name__ == "Decimal":
-        return round(float(v), digits) + 0.0
+        return float(v)
     return v
 
 
-def assert_matches(spark_df, sql: str, data_dir: str, digits: int = 6):
+def _key(v, digits: int = 3):
+    if isinstance(v, float):
+        return round(v, digits) + 0.0
+    if isinstance(v, tuple):
+        return tuple(_key(x, digits) for x in v)
+    return v
+
+
+def same(a, b, rel: float = 1e-9, abs_tol: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches(spark_df, sql: str, data_dir: str):
     cols = spark_df.columns
-    got = [tuple(norm(x, digits) for x in r) for r in spark_df.collect()]
+    got = [tuple(norm(x) for x in r) for r in spark_df.collect()]
     names, raw = duckdb_rows(sql, data_dir)
     assert sorted(c.lower() for c in cols) == sorted(c.lower() for c in names), (cols, names)
     idx = [names.index(c) for c in cols]
-    want = [tuple(norm(r[i], digits) for i in idx) for r in raw]
-    got, want = sorted(got, key=repr), sorted(want, key=repr)
+    want = [tuple(norm(r[i]) for i in idx) for r in raw]
+    got = sorted(got, key=lambda r: repr(_key(r)))
+    want = sorted(want, key=lambda r: repr(_key(r)))
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} rows"
-    diff = [(x, y) for x, y in zip(got, want) if x != y]
+    diff = [(x, y) for x, y in zip(got, want) if not same(x, y)]
     assert not diff, diff[:5]
