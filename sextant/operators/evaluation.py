@@ -127,19 +127,24 @@ def _relative(q: Column) -> tuple[Column, Column]:
     return rae, rrse
 
 
+def _with_prior(cells: DataFrame, priors: DataFrame) -> DataFrame:
+    # The prior is projected once so the subquery runs once, not once per use.
+    return cells.select("*", positive_prior(priors).alias("_q"))
+
+
 def relative_errors(pairs: DataFrame, priors: DataFrame, group: Sequence[str] = ("model",)) -> DataFrame:
-    cells = _cells(group, pairs)
-    rae, rrse = _relative(positive_prior(priors))
+    cells = _with_prior(_cells(group, pairs), priors)
+    rae, rrse = _relative(F.col("_q"))
     return cells.select(*group, "n", rae.alias("rae_pct"), rrse.alias("rrse_pct"))
 
 
 def evaluation_summary(pairs: DataFrame, priors: DataFrame, group: Sequence[str] = ("model",)) -> DataFrame:
     """The eight reported measures per group, from a single aggregate."""
-    cells = _cells(group, pairs)
+    cells = _with_prior(_cells(group, pairs), priors)
     n = F.col("n")
     correct = F.col("n00") + F.col("n11")
     _, _, kappa = _kappa_parts(n)
-    rae, rrse = _relative(positive_prior(priors))
+    rae, rrse = _relative(F.col("_q"))
     return cells.select(
         *group, "n", correct.alias("correct"), (n - correct).alias("incorrect"),
         (100.0 * correct / n).alias("accuracy_pct"), kappa.alias("kappa"),

@@ -30,8 +30,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def current_passengers(passengers: DataFrame) -> DataFrame:
-    """Current manifest: per passenger_id the latest loaded_at, then greatest source_file."""
+def current_passengers(passengers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current manifest: per passenger_id the latest loaded_at, then greatest source_file.
+
+    With `columns`, only those (plus the key and load order) are carried, so
+    the scan reads no other column: the aggregate packs carried columns into
+    one struct, which Spark cannot prune afterwards.
+    """
+    if columns is not None:
+        keep = ["passenger_id", "loaded_at", "source_file"]
+        passengers = passengers.select(*keep, *[c for c in columns if c not in keep])
     return latest_per_key(passengers, ["passenger_id"], ["loaded_at", "source_file"])
 
 

@@ -24,7 +24,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_passengers(read_table(spark, data_dir, "passengers"))
+    cur = current_passengers(read_table(spark, data_dir, "passengers"), ["survived"])
     return evaluation.class_priors(cur.where(F.col("survived").isNotNull()))
 
 

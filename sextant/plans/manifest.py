@@ -14,8 +14,8 @@ from sextant.session import materialize, shared_dir
 from sextant.sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_passengers(read_table(spark, data_dir, "passengers"))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_passengers(read_table(spark, data_dir, "passengers"), list(columns) or None)
 
 
 def manifest_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,26 +32,26 @@ def manifest_upsert(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 def cabin_deck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current passenger's deck letter: the first character of the cabin field."""
-    return _current(spark, data_dir).select("passenger_id", "cabin", deck("cabin").alias("deck"))
+    return _current(spark, data_dir, "cabin").select("passenger_id", "cabin", deck("cabin").alias("deck"))
 
 
 def drop_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current passengers without free-text columns or load bookkeeping: what tree learners take."""
-    cur = schema.declare(_current(spark, data_dir))
+    cur = schema.declare(_current(spark, data_dir, *[n for n, k, _ in schema.PASSENGER_COLUMNS if k != schema.STRING]))
     drop = set(schema.text_columns(cur)) | {"loaded_at", "source_file"}
     return cur.select(*[c for c in cur.columns if c not in drop])
 
 
 def label_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """survived coded by its position in the declared domain ('0' -> 0.0, '1' -> 1.0)."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "survived")
     return cur.select("passenger_id", "survived",
                       schema.domain_position("survived", schema.DOMAINS["survived"]).cast("double").alias("label"))
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current passengers whose bucketed features (age, fare) are present."""
-    return _current(spark, data_dir).na.drop(subset=["age", "fare"]).select("passenger_id", "age", "fare")
+    return _current(spark, data_dir, "age", "fare").na.drop(subset=["age", "fare"]).select("passenger_id", "age", "fare")
 
 
 def column_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     embarked and deck get one more slot, value null, for null and unseen values;
     sex gets none, so encoding a null or unseen sex is an error.
     """
-    cur = _current(spark, data_dir).select("sex", "embarked", deck("cabin").alias("deck"))
+    cur = _current(spark, data_dir, "sex", "embarked", "cabin").select("sex", "embarked", deck("cabin").alias("deck"))
     long = cur.select(F.inline(F.array(
         F.struct(F.lit("sex").alias("column"), F.col("sex").alias("value")),
         F.struct(F.lit("embarked").alias("column"), F.col("embarked").alias("value")),
@@ -90,7 +90,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_fare_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and fare bucket indexes at the survival model's fixed splits; out-of-range values fail."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "age", "fare")
     return cur.select("passenger_id", "age", bucket("age", AGE_SPLITS).alias("age_bucket"),
                       "fare", bucket("fare", FARE_SPLITS).alias("fare_bucket"))
 
@@ -108,7 +108,7 @@ def manifest_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFra
 
 def quote_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passenger names with nested double quotes removed, every other character kept."""
-    cur = _current(spark, data_dir).select("passenger_id", "name")
+    cur = _current(spark, data_dir, "name").select("passenger_id", "name")
     clean = strip_double_quotes("name")
     return cur.select("passenger_id", "name", clean.alias("clean_name"), (clean != F.col("name")).alias("changed"))
 

@@ -53,7 +53,8 @@ _saved: dict = {}
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current labelled passengers, declared schema, free text dropped, label coded."""
-    return tabular.training_rows(current_passengers(read_table(spark, data_dir, "passengers")))
+    cur = current_passengers(read_table(spark, data_dir, "passengers"), ["survived", *schema.FEATURES])
+    return tabular.training_rows(cur)
 
 
 def _train_summary(model: ens.TabularModel, train: DataFrame, fam: str) -> DataFrame:
@@ -142,7 +143,7 @@ def _verify(spark: SparkSession, data_dir: str, predictions: DataFrame) -> DataF
     pairs = (predictions.select("passenger_id", F.col("survived").cast("int").alias("predicted"),
                                 F.col("probability").alias("score"))
              .join(truth, "passenger_id").withColumn("_all", F.lit(0)))
-    priors = evaluation.class_priors(current_passengers(read_table(spark, data_dir, "passengers"))
+    priors = evaluation.class_priors(current_passengers(read_table(spark, data_dir, "passengers"), ["survived"])
                                      .where(F.col("survived").isNotNull()))
     return evaluation.evaluation_summary(pairs, priors, ["_all"]).drop("_all")
 

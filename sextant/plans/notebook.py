@@ -21,7 +21,8 @@ MAX_ITER, REG_PARAM, ELASTIC_NET = 10, 0.3, 0.8
 
 
 def _encode(spark: SparkSession, data_dir: str) -> tuple[PassengerEncoding, DataFrame]:
-    cur = current_passengers(read_table(spark, data_dir, "passengers"))
+    cur = current_passengers(read_table(spark, data_dir, "passengers"),
+                             ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "cabin"])
     enc = fit_encoding(cur)
     return enc, enc.transform(cur)
 
