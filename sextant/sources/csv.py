@@ -90,3 +90,17 @@ def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
         if f.name not in nominal and isinstance(f.dataType, T.StringType):
             df = df.withMetadata(f.name, {**df.schema[f.name].metadata, "kind": "string"})
     return df
+
+
+def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType,
+                      options: Mapping[str, str] | None = None) -> DataFrame:
+    """Manifest files with a header, read under the declared schema; '?' or an empty field is null.
+
+    Values that do not parse as their declared type also become null, so the
+    declared-domain checks of manifest ingestion quarantine the row.
+    """
+    opts = {"header": "true", "nullValue": "?", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE", **dict(options or {})}
+    df = spark.read.options(**opts).schema(schema).csv(path)
+    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
