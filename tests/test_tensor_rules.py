@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sextant.functions import tensor as T
@@ -72,3 +74,26 @@ def test_uniform_is_seeded_and_uniform(spark):
     assert vals.min() >= 0 and vals.max() < 2 and abs(vals.mean() - 1) < 0.05
     hist = np.histogram(vals, bins=[0, 0.5, 1, 1.5, 2])[0] / len(vals)
     assert np.all(np.abs(hist - 0.25) < 0.05)
+
+SHAPES = st.lists(st.integers(min_value=0, max_value=5), min_size=2, max_size=3)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(SHAPES, min_size=1, max_size=25), st.integers(min_value=0, max_value=2**31 - 1))
+def test_reshapes_match_numpy_for_generated_tensors(spark, shapes, seed):
+    rng = np.random.default_rng(seed)
+    rows = [(i, "float64", s, [float(x) for x in rng.normal(size=int(np.prod(s)))], None)
+            for i, s in enumerate(shapes)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    t_shape, t_data = T.transpose2d()
+    p_shape, p_data = T.permute_hwc_to_chw()
+    out = df.select("tensor_id", "shape", "data", t_shape.alias("ts"), t_data.alias("td"), p_shape.alias("ps"),
+                    p_data.alias("pd"), T.l2_norm().alias("n")).collect()
+    for r in out:
+        a = np.array(r["data"], dtype=float).reshape(r["shape"])
+        assert abs(r["n"] - float(np.sqrt((a ** 2).sum()))) < 1e-9
+        if a.ndim == 2:
+            assert r["ts"] == list(a.T.shape) and np.array_equal(np.array(r["td"], dtype=float), a.T.ravel())
+        else:
+            b = a.transpose(2, 0, 1)
+            assert r["ps"] == list(b.shape) and np.array_equal(np.array(r["pd"], dtype=float), b.ravel())
