@@ -35,19 +35,22 @@ def build_session(app_name: str = "sextant", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir.
+    """The shared folder the cluster names in spark.checkpoint.dir, or else the context's checkpoint folder.
 
-    When the setting is absent (a local session), a fresh scratch folder is
-    made and registered as the checkpoint folder, so later calls agree.
+    A local session with neither gets a fresh scratch folder, registered as the
+    context's checkpoint folder so later calls agree. On a cluster executors
+    can't see such a folder, so the setting is required there.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    root = root or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="sextant-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sextant-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
