@@ -236,7 +236,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block
     near = tiles.filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = written(similar(written(bounded(near, nodes, percent)), docs, nodes, width, percent))
 
-    labelled = (tiles.select("tile", "size", "node").join(connected_components(links), "node", "left")
+    labels = connected_components(links)
+    labelled = (tiles.select("tile", "size", "node").join(labels, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     mixed = (labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .filter("low != high").select("tile", F.ceil(F.col("n") / block_rows).alias("blocks")))
@@ -249,10 +250,12 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block
             .mapInArrow(across(percent), "a long, b long").distinct())
     rest = written(rest.join(near, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        links = links.unionByName(written(similar(rest, docs, nodes, width, percent)))
+        more = written(similar(rest, docs, nodes, width, percent))
+        # Components found so far stand for their links.
+        labels = connected_components(more.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     classes = (signed.select("doc_id", F.col("size").alias("n_shingles"), "node")
-               .join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+               .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     first = classes.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (classes.join(first, "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
