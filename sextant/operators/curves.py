@@ -123,7 +123,7 @@ def roc_auc(counts: DataFrame, group: Sequence[str] = ("model",)) -> DataFrame:
     group = list(group)
     agg = counts.groupBy(*group).agg(
         F.sum("pos").cast("bigint").alias("positives"), F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(F.col("neg") * (F.col("tp") - F.col("pos")) + F.col("neg") * F.col("pos") * 0.5).alias("_wins"))
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") * 0.5)).alias("_wins"))
     p, n = F.col("positives"), F.col("negatives")
     auc = F.when((p == 0) | (n == 0), F.lit(None).cast("double")).otherwise(
         F.col("_wins") / (p.cast("double") * n.cast("double")))
@@ -161,22 +161,24 @@ def best_f1_threshold(counts: DataFrame, group: Sequence[str] = ("model",)) -> D
 def roc_curve_binned(counts: DataFrame, group: Sequence[str] = ("model",), max_points: int = 1000) -> DataFrame:
     """A thinned ROC of at most `max_points` inner points, each a point of the exact curve.
 
-    With K distinct scores, every g-th point is kept (g = ceil(K / max_points)),
-    the last point of each run of g, so the curve equals the exact one when
-    K <= max_points.
+    Up to max_points distinct scores all are kept. Of more, the curve is cut into
+    stretches of equal progress, the mean of fpr and tpr, and the last point of
+    each is kept. So no two neighbours leave out more than a stretch of the
+    rows, however unevenly these are spread over the scores.
     """
     group = list(group)
     c = _with_totals(counts, group).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    g = F.ceil(F.col("n_scores") / F.lit(max_points))
-    kept = c.where(F.col("k") % g == 0)
-    middle = kept.select(*group, (F.col("k") / g).cast("int").alias("point"), F.col("score").alias("threshold"),
-                         (F.col("fp") / F.col("n_neg")).alias("fpr"), (F.col("tp") / F.col("n_pos")).alias("tpr"))
-    tot = group_totals(counts, group).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    last = (F.floor(F.col("n_scores") / F.ceil(F.col("n_scores") / F.lit(max_points))) + 1).cast("int")
-    ends = tot.select(*group, F.inline(F.array(
+    c = c.withColumns({"fpr": F.col("fp") / F.col("n_neg"), "tpr": F.col("tp") / F.col("n_pos")})
+    stretch = F.when(F.col("n_scores") <= max_points, F.col("k")).otherwise(
+        F.floor((F.col("fpr") + F.col("tpr")) / 2 * (max_points - 1)))
+    kept = c.groupBy(*group, stretch.alias("_stretch")).agg(F.max_by(F.struct("score", "fpr", "tpr"), "k").alias("p"))
+    order = Window.partitionBy(*group).orderBy("_stretch")
+    middle = kept.select(*group, F.row_number().over(order).alias("point"), F.col("p.score").alias("threshold"), "p.fpr", "p.tpr")
+    last = kept.groupBy(*group).agg((F.count("*") + 1).cast("int").alias("last"))
+    ends = last.select(*group, F.inline(F.array(
         F.struct(F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                  F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")),
-        F.struct(last.alias("point"), F.lit(None).cast("double").alias("threshold"),
+        F.struct(F.col("last").alias("point"), F.lit(None).cast("double").alias("threshold"),
                  F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr")))))
     return middle.unionByName(ends)
 

@@ -62,10 +62,11 @@ def _cells(group: Sequence[str], pairs: DataFrame) -> DataFrame:
 
 
 def _kappa_parts(n: Column) -> tuple[Column, Column, Column]:
+    n = n.cast("double")  # products of counts outgrow a bigint
     correct = F.col("n00") + F.col("n11")
     po = correct / n
     # Chance agreement: product of the truth and prediction marginals per class, over all pairs.
-    pe = (F.col("n_neg") * F.col("np0") + F.col("n_pos") * F.col("np1")) / (n * n)
+    pe = (F.col("n_neg").cast("double") * F.col("np0") + F.col("n_pos").cast("double") * F.col("np1")) / (n * n)
     kappa = F.when(pe == 1.0, F.lit(None).cast("double")).otherwise((po - pe) / (1.0 - pe))
     return po, pe, kappa
 

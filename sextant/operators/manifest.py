@@ -92,23 +92,25 @@ def upsert_manifest(deliveries: DataFrame, table_dir: str) -> DataFrame:
     """Merge delivered manifest rows into the table stored at `table_dir`.
 
     A row replaces the stored row of its passenger only when it is newer
-    (later loaded_at, then greater source_file). Deliveries, identified by
-    source_file, that are already in the ledger are skipped, so re-running
-    after a stop applies nothing twice. Returns the committed current table.
+    (later loaded_at, then greater source_file), so rows may come in any split
+    and any order. The ledger entry is written last: a run that stopped before
+    it counts as not done, and merging the same rows again changes nothing.
+    Returns the committed current table.
     """
     spark = deliveries.sparkSession
     v = committed_version(spark, table_dir)
-    ledger = _read_or_none(spark, f"{table_dir}/_ledger") if v else None
-    fresh = deliveries
-    if ledger is not None:
-        fresh = deliveries.join(ledger.select("source_file").distinct(), "source_file", "left_anti").select(
-            *deliveries.columns)
-    applied = fresh.select("source_file").distinct()
-    if applied.isEmpty():
-        return read_current(spark, table_dir) if v else current_passengers(deliveries.limit(0))
-    stored = read_current(spark, table_dir)
-    merged_in = fresh if stored is None else stored.unionByName(fresh)
+    newest = current_passengers(deliveries)
+    if v:
+        stored = read_current(spark, table_dir)
+        age = lambda side: F.struct(F.col(f"{side}.loaded_at"), F.col(f"{side}.source_file"))
+        newest = (newest.alias("new").join(stored.alias("old"), "passenger_id", "left")
+                  .where(F.col("old.loaded_at").isNull() | (age("new") > age("old")))
+                  .select("passenger_id", *[f"new.{c}" for c in deliveries.columns if c != "passenger_id"])
+                  .select(deliveries.columns))
+        if newest.isEmpty():
+            return stored
+        newest = current_passengers(stored.unionByName(newest))
     nxt = v + 1
-    current_passengers(merged_in).write.mode("overwrite").parquet(f"{table_dir}/versions/v={nxt}")
-    applied.write.mode("overwrite").parquet(f"{table_dir}/_ledger/v={nxt}")
-    return spark.read.parquet(f"{table_dir}/versions/v={nxt}")
+    newest.write.mode("overwrite").parquet(f"{table_dir}/versions/v={nxt}")
+    deliveries.select("source_file").distinct().write.mode("overwrite").parquet(f"{table_dir}/_ledger/v={nxt}")
+    return read_current(spark, table_dir)

@@ -254,11 +254,13 @@ SELECT model, score AS best_threshold, f1 AS best_f1, (tp + fp)::BIGINT AS posit
 FROM f QUALIFY row_number() OVER (PARTITION BY model ORDER BY f1 DESC, score DESC) = 1"""
 
 ROC_CURVE_BINNED_SQL = _COUNTS_SQL + """,
-     g AS (SELECT model, P, N, n_scores, ceil(n_scores / 1000.0) AS g FROM tot WHERE P > 0 AND N > 0)
-SELECT model, (k // g)::INT AS point, score AS threshold, fp / N AS fpr, tp / P AS tpr
-FROM tc JOIN g USING (model) WHERE k % g = 0
-UNION ALL SELECT model, 0, NULL, 0.0, 0.0 FROM g
-UNION ALL SELECT model, (floor(n_scores / g) + 1)::INT, NULL, 1.0, 1.0 FROM g"""
+     c AS (SELECT model, k, score, fp / N AS fpr, tp / P AS tpr,
+                  CASE WHEN n_scores <= 1000 THEN k ELSE floor((fp / N + tp / P) / 2 * 999) END AS stretch
+           FROM tc JOIN tot USING (model) WHERE P > 0 AND N > 0),
+     kept AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY model, stretch ORDER BY k DESC) = 1)
+SELECT model, (row_number() OVER (PARTITION BY model ORDER BY k))::INT AS point, score AS threshold, fpr, tpr FROM kept
+UNION ALL SELECT DISTINCT model, 0, NULL, 0.0, 0.0 FROM kept
+UNION ALL SELECT model, (count(*) + 1)::INT, NULL, 1.0, 1.0 FROM kept GROUP BY model"""
 
 APPLY_THRESHOLD_SQL = """
 SELECT model, passenger_id, score, CASE WHEN score IS NULL THEN NULL WHEN score > 0.5 THEN 1 ELSE 0 END AS label

@@ -69,6 +69,7 @@ def train_forest(spark: SparkSession, data_dir: str, model_dir: str, depth: int
     train = training_table(spark, data_dir).persist()
     model = ens.fit_tabular(train, ["forest"], {"forest": lambda t: trees.fit_forest(t, depth=depth)})
     model.save(model_dir, spark)
+    _loaded.pop((spark.sparkContext.applicationId, model_dir), None)
     summary = _train_summary(model, train, "forest").select(
         "n_rows", F.lit(trees.FOREST_TREES).alias("n_trees"), F.lit(7).alias("n_features"),
         "train_accuracy", "positive_rate")
@@ -163,6 +164,7 @@ def model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None =
     model = ens.fit_tabular(train, ["forest"])
     before = score_boarding(spark, data_dir, model).select("passenger_id", F.col("p_forest").alias("probability_before"))
     model.save(model_dir, spark)
+    _loaded.pop((spark.sparkContext.applicationId, model_dir), None)
     other = spark.newSession()
     loaded = ens.TabularModel.load(model_dir, other)
     score_boarding(other, data_dir, loaded).select("passenger_id", F.col("p_forest").alias("probability_after")) \
@@ -178,6 +180,7 @@ def train_ensemble(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[
     train = schema.weight_columns(training_table(spark, data_dir)).persist()
     model = ens.fit_tabular(train)
     model.save(model_dir, spark)
+    _loaded.pop((spark.sparkContext.applicationId, model_dir), None)
     scored = model.transform(train)
     rows = scored.agg(F.count("*").cast("bigint").alias("n_rows"),
                       *[F.avg((F.col(f"y_{f}") == F.col("label")).cast("double")).alias(f) for f in model.families])

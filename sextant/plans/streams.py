@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sextant.plans import models
 from sextant.session import shared_dir
-from sextant.sources.tables import read_table
+from sextant.sources.tables import read_table, table_path
 from sextant.streaming.jobs import file_stream, pair_outcomes_stream, score_stream
 
 
@@ -16,7 +16,7 @@ def boarding_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str |
     """Score passengers with the saved forest as boarding-list files arrive; append to a restartable table."""
     model = models.load_model(spark, models.saved_model(spark, data_dir, "forest", model_dir))
     schema = read_table(spark, data_dir, "boarding_list").schema
-    stream = file_stream(spark, data_dir, "boarding_list.parquet", schema)
+    stream = file_stream(spark, table_path(data_dir, "boarding_list"), schema)
 
     def score(df: DataFrame) -> DataFrame:
         s = model.transform(df)
@@ -29,6 +29,6 @@ def boarding_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str |
 def outcome_stream_pairing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair outcomes, read as a stream, with each model's latest score in a restartable keyed table."""
     schema = read_table(spark, data_dir, "outcomes").schema
-    stream = file_stream(spark, data_dir, "outcomes.parquet", schema)
+    stream = file_stream(spark, table_path(data_dir, "outcomes"), schema)
     return pair_outcomes_stream(stream, read_table(spark, data_dir, "model_scores"),
                                 out_dir or shared_dir(spark, "outcome-pairs"))

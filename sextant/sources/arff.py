@@ -160,8 +160,24 @@ class ArffDataSource(DataSource):
         return _ArffWriter(self.options["path"], self.options["header"])
 
 
+def escaped_text(text: Column) -> Column:
+    """Text on one line that can't be taken for a comment, a declaration or a missing value."""
+    for plain, mark in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(mark))
+    return F.regexp_replace(text, r"^(\s*)([%@?])", r"$1\\$2")
+
+
+def unescaped_text(text: Column) -> Column:
+    def piece(p: Column) -> Column:
+        for plain, mark in (("\n", "\\n"), ("\r", "\\r"), ("", "\\")):
+            p = F.replace(p, F.lit(mark), F.lit(plain))
+        return p
+    return F.array_join(F.transform(F.split(text, r"\\\\"), piece), "\\")
+
+
 def data_line(df: DataFrame, attributes: Sequence[Attribute]) -> Column:
-    cols = [F.col(a.name).cast("string") if a.kind == "numeric" else F.col(a.name) for a in attributes]
+    cols = [F.col(a.name).cast("string") if a.kind == "numeric" else
+            escaped_text(F.col(a.name)) if a.kind == "string" else F.col(a.name) for a in attributes]
     return F.to_csv(F.struct(*cols), LINE_OPTIONS)
 
 
@@ -211,7 +227,7 @@ def read_arff(spark: SparkSession, folder: str) -> DataFrame:
     parsed = body.select(F.from_csv("value", F.lit(ddl), LINE_OPTIONS).alias("r")).select("r.*")
     out = []
     for a in attrs:
-        c = F.col(a.name)
+        c = unescaped_text(F.col(a.name)) if a.kind == "string" else F.col(a.name)
         if a.kind == "nominal":
             ok = c.isNull() | c.isin(list(a.domain))
             c = F.when(ok, c).otherwise(F.raise_error(F.concat(F.lit(f"{a.name} outside its domain: "), c)))

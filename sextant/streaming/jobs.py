@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sextant.operators.latest import latest_outcomes, latest_per_key, latest_scores
+from sextant.session import materialize
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                files_per_trigger: int = 1) -> DataFrame:
-    """Files of `folder` matching `pattern`, read as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1000) -> DataFrame:
+    """The Parquet files of a table, be it one file or a folder that gets more of them, read as a stream."""
+    # A stream takes a plain path for a folder; a pattern, here one that fits only this path, may also name a file.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def score_stream(stream: DataFrame, score, out_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ PAIR_COLUMNS = ("model", "passenger_id", "score", "predicted", "survived")
 def pair_outcomes_stream(outcomes: DataFrame, model_scores: DataFrame, out_dir: str) -> DataFrame:
     """Upsert (model, passenger) pairs for each arriving outcome; return the current pair table."""
     spark = outcomes.sparkSession
-    scores = latest_scores(model_scores.select("model", "passenger_id", "score", "predicted", "scored_at")) \
-        .select("model", "passenger_id", "score", "predicted")
+    scores = materialize(latest_scores(model_scores.select("model", "passenger_id", "score", "predicted", "scored_at"))
+                         .select("model", "passenger_id", "score", "predicted"))
     table = f"{out_dir}/pairs"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

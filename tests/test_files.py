@@ -85,3 +85,11 @@ def test_manifest_csv_nulls_and_ingest(spark, scratch):
     valid, quarantine = validate_manifest(df)
     assert sorted(r["passenger_id"] for r in valid.collect()) == [1, 2]
     assert [r["reason"] for r in quarantine.collect()] == ["invalid embarked"]
+
+
+def test_arff_keeps_text_that_looks_like_syntax(spark, scratch):
+    texts = ["% no comment", "@data", "?", "two\nlines", "\\n", "\\", "it's", " ?", "a\\\\n", None, "x,'y'", "\\%", "cr\r"]
+    df = spark.createDataFrame([(t, float(i)) for i, t in enumerate(texts)], "word string, n double")
+    arff.write_arff(df, f"{scratch}/syntax", [arff.Attribute("word", "string"), arff.Attribute("n", "numeric")])
+    got = {r["n"]: r["word"] for r in arff.read_arff(spark, f"{scratch}/syntax").collect()}
+    assert got == {float(i): t for i, t in enumerate(texts)}

@@ -36,3 +36,11 @@ def test_upsert_batches_order_and_replays_agree(spark, sf_dir, scratch):
     assert _rows(after) == one_go
     assert after.count() == rows.select("passenger_id").distinct().count()
     assert mf.committed_version(spark, f"{scratch}/t") == 2
+
+
+def test_upsert_keeps_rows_of_deliveries_that_come_in_parts(spark, sf_dir, scratch):
+    rows = read_table(spark, sf_dir, "passengers")
+    part = F.pmod(F.xxhash64("passenger_id"), F.lit(3))
+    for i in (2, 0, 1):
+        after = mf.upsert_manifest(rows.where(part == i), f"{scratch}/parts")
+    assert _rows(after) == _rows(current_passengers(rows))

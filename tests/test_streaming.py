@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from sextant.operators.evaluation import prediction_labels
+from sextant.plans.streams import outcome_stream_pairing
 from sextant.sources.tables import read_table
 from sextant.streaming.jobs import file_stream, pair_outcomes_stream, score_stream
 
@@ -33,13 +34,13 @@ def test_outcome_pairing_restarts_to_the_batch_answer(spark, sf_dir, scratch):
 
     publish(0)
     out = os.path.join(scratch, "pairs")
-    first = pair_outcomes_stream(file_stream(spark, flat, "*.parquet", outcomes.schema), scores, out)
+    first = pair_outcomes_stream(file_stream(spark, flat, outcomes.schema, 1), scores, out)
     assert first.count() > 0
     publish(1)
     parts[2].coalesce(1).write.parquet(os.path.join(inbox, "d2"))
     publish(2)
-    pair_outcomes_stream(file_stream(spark, flat, "*.parquet", outcomes.schema), scores, out)
-    final = pair_outcomes_stream(file_stream(spark, flat, "*.parquet", outcomes.schema), scores, out)
+    pair_outcomes_stream(file_stream(spark, flat, outcomes.schema, 1), scores, out)
+    final = pair_outcomes_stream(file_stream(spark, flat, outcomes.schema, 1), scores, out)
     assert _rows(final) == _rows(prediction_labels(scores, outcomes))
 
 
@@ -50,5 +51,11 @@ def test_scored_stream_has_no_duplicates_after_rerun(spark, sf_dir, scratch):
         return df.select("passenger_id", (F.col("fare") > 20).cast("string").alias("flag"))
 
     for _ in range(2):
-        out = score_stream(file_stream(spark, sf_dir, "boarding_list.parquet", bl.schema), score, scratch)
+        out = score_stream(file_stream(spark, f"{sf_dir}/boarding_list.parquet", bl.schema), score, scratch)
     assert out.count() == bl.count() == out.select("passenger_id").distinct().count()
+
+
+def test_a_table_in_several_files_streams_like_one_file(spark, sf_dir, scratch):
+    for name in ("outcomes", "model_scores"):
+        read_table(spark, sf_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert _rows(outcome_stream_pairing(spark, scratch)) == _rows(outcome_stream_pairing(spark, sf_dir))
