@@ -209,7 +209,26 @@ def across(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block_rows: int = 1000) -> DataFrame:
+def with_components(tiles: DataFrame, labels: DataFrame) -> DataFrame:
+    return (tiles.select("tile", "size", "node").join(labels, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links; those found so far stand for their own links."""
+    return connected_components(links.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
+def other_hubs(tiles: DataFrame, labels: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of one more hub per tile, drawn anew each turn, and the tile's nodes outside the hub's component."""
+    rows = with_components(tiles, labels)
+    hubs = rows.groupBy("tile").agg(F.max_by(F.struct("node", "size", "component"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+    return (rows.join(hubs, "tile").filter("component != hub.component")
+            .filter(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+
+
+def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_hubs: int = 3, block_rows: int = 1000) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of `percent` or more over shingles of `width` words.
 
     Returns one row per input row: doc_id, n_shingles, and component_id, the
@@ -218,8 +237,10 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     1. Documents meet in a tile for each of their rarest shingles. In a tile, each
        set is compared with the smallest set of its size band, not with all others.
-    2. The links found make components. Only where a tile still holds several
-       components are sets compared across them, in blocks of about block_rows.
+    2. The links found make components. Where a tile holds several, another hub is
+       tried, more_hubs times at most.
+    3. Where a tile still holds several components, all sets are compared across
+       them, in blocks of about block_rows.
 
     So a large group of near copies costs a few comparisons per copy. Equal sets
     are one node throughout. Fewer words than `width` form one shingle; null and
@@ -237,8 +258,13 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block
     links = written(similar(written(bounded(near, nodes, percent)), docs, nodes, width, percent))
 
     labels = connected_components(links)
-    labelled = (tiles.select("tile", "size", "node").join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    for turn in range(more_hubs):
+        found = written(similar(written(bounded(other_hubs(tiles, labels, percent, turn), nodes, percent)), docs, nodes, width, percent))
+        if found.isEmpty():
+            break
+        labels = merged(labels, found)
+
+    labelled = with_components(tiles, labels)
     mixed = (labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .filter("low != high").select("tile", F.ceil(F.col("n") / block_rows).alias("blocks")))
     blocks = (labelled.join(mixed, "tile").join(nodes.select("node", "marks"), "node")
@@ -250,9 +276,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, block
             .mapInArrow(across(percent), "a long, b long").distinct())
     rest = written(rest.join(near, ["a", "b"], "left_anti"))
     if not rest.isEmpty():
-        more = written(similar(rest, docs, nodes, width, percent))
-        # Components found so far stand for their links.
-        labels = connected_components(more.unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        labels = merged(labels, written(similar(rest, docs, nodes, width, percent)))
 
     classes = (signed.select("doc_id", F.col("size").alias("n_shingles"), "node")
                .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))

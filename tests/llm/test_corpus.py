@@ -135,7 +135,7 @@ def test_similarity_classes_are_exact(docs, texts, width, percent):
             if a < b and same and 100 * same >= percent * len(sets[a] | sets[b]) and component[a] != component[b]:
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
-    got = similarity.similarity_classes(docs, width, percent, block_rows=3).collect()
+    got = similarity.similarity_classes(docs, width, percent, more_hubs=1, block_rows=3).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
