@@ -2,7 +2,7 @@
 
 Deliveries repeat rows and later loads correct earlier ones. Every job that
 reads passengers, scores or outcomes first reduces them to one current row per
-key. This is a hash aggregate with `max_by`, which Spark combines map-side
+key. This is an aggregate with `max_by`, which Spark combines map-side
 before the shuffle: a key holding a third of all rows is collapsed inside each
 input task and never lands whole in one reducer, unlike a window sort.
 """
