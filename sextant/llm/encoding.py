@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from sextant.llm.bpe import SPLIT_PATTERN, Transducer, compile_merges, decode_stream, read_ranks
@@ -14,6 +16,13 @@ from sextant.llm.chunks import ChunkEncoder
 from sextant.session import ship_package
 
 
+@lru_cache(maxsize=1)
+def encoder_for(merges: Broadcast) -> ChunkEncoder:
+    """The encoder of this worker process; its tables stay warm from one task to the next."""
+    transducer, split = Transducer(merges.value), regex.compile(SPLIT_PATTERN)
+    return ChunkEncoder(lambda text: [i for part in split.findall(text) for i in transducer.encode(part.encode())])
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """Encode every whole text by a rank file, without special tokens.
 
@@ -30,8 +39,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
     merges = spark.sparkContext.broadcast(compile_merges(read_ranks(ranks_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split = Transducer(merges.value), regex.compile(SPLIT_PATTERN)
-        encoder = ChunkEncoder(lambda text: [i for part in split.findall(text) for i in transducer.encode(part.encode())])
+        encoder = encoder_for(merges)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
