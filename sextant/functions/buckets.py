@@ -27,3 +27,10 @@ def bucket(col: str | Column, splits: Sequence[float], name: str | None = None)
     for i in range(1, len(splits) - 1):
         out = out.when(c < F.lit(splits[i]), F.lit(i - 1))
     return out.otherwise(F.lit(len(splits) - 2)).cast("int")
+
+
+def open_bucket(col: str, splits: Sequence[float]) -> Column:
+    """As `bucket`, but values below the splits fall into -1 and values above them, or NaN, into one more bucket."""
+    c = F.col(col)
+    return (F.when(c < splits[0], -1).when(c > splits[-1], len(splits) - 1)
+            .otherwise(bucket(F.when(c.between(splits[0], splits[-1]), c), splits, col)))

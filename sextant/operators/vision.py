@@ -86,6 +86,19 @@ def resize_rgb(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return top * (1 - wy)[:, None, None] + bot * wy[:, None, None]
 
 
+def few_at_a_time(batches: Iterator[pd.DataFrame], rows: int = 16) -> Iterator[pd.DataFrame]:
+    """Cut batches so that only a few images are held resized at once; empty batches are left out."""
+    for pdf in batches:
+        for at in range(0, len(pdf), rows):
+            yield pdf.iloc[at:at + rows]
+
+
+def rgb_input(pdf: pd.DataFrame, size: int) -> np.ndarray:
+    """Decoded images resized to size x size, as RGB values in image-channel-height-width order."""
+    return np.stack([resize_rgb(np.frombuffer(d, np.uint8).reshape(int(h), int(w), int(c))[:, :, 2::-1], size, size).transpose(2, 0, 1)
+                     for d, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"])])
+
+
 RESIZE_SCHEMA = "photo_id bigint, shape array<int>, data array<float>"
 
 
@@ -94,7 +107,7 @@ def resize_images(decoded: DataFrame, height: int = 224, width: int = 224) -> Da
     ship_package(decoded.sparkSession)
 
     def resize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        for pdf in few_at_a_time(batches):
             shapes, datas = [], []
             for data, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"]):
                 bgr = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), int(c))
@@ -115,13 +128,13 @@ def top_detections(detections: DataFrame, class_names: DataFrame, photos: DataFr
     box id. The row_number filter becomes a WindowGroupLimit that keeps only k
     rows per photo inside each input task before the shuffle, so a photo with
     a third of all candidates never reaches one reducer whole. Class names are
-    a fixed 20-row list, broadcast; photo sizes join by photo_id.
+    a short list; photo sizes join by photo_id.
     """
     w = Window.partitionBy("photo_id").orderBy(F.desc("score"), F.asc("box_id"))
     top = (detections.where(F.col("class_id") != -1)
            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
     sizes = photos.select("photo_id", "width", "height").distinct()
-    named = top.join(F.broadcast(class_names.select("class_id", "class_name")), "class_id", "left") \
+    named = top.join(class_names.select("class_id", "class_name"), "class_id", "left") \
         .join(sizes, "photo_id", "left")
     label = F.coalesce(F.col("class_name"), F.col("class_id").cast("string"))
     return named.select(
@@ -166,12 +179,8 @@ def classify_images(decoded: DataFrame, network, class_names: DataFrame, size: i
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         net = DenseNet.from_flat(bc.value, sizes)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([resize_rgb(np.frombuffer(d, np.uint8).reshape(int(h), int(w), int(c))[:, :, 2::-1],
-                                     size, size).transpose(2, 0, 1).ravel()
-                          for d, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"])])
+        for pdf in few_at_a_time(batches):
+            x = rgb_input(pdf, size).reshape(len(pdf), -1)
             z = net.logits(x)
             p = softmax(z)
             top = z.argmax(axis=1)
@@ -179,7 +188,7 @@ def classify_images(decoded: DataFrame, network, class_names: DataFrame, size: i
                                 "probability": p[np.arange(len(p)), top]})
 
     scored = decoded.select("photo_id", "height", "width", "channels", "data").mapInPandas(score, CLASSIFY_SCHEMA)
-    names = F.broadcast(class_names.select("class_id", "class_name"))
+    names = class_names.select("class_id", "class_name")
     return scored.join(names, "class_id", "left").select("photo_id", "class_id", "class_name", "probability")
 
 
@@ -201,12 +210,8 @@ def detect_objects(decoded: DataFrame, load_detector, class_names: DataFrame, k:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detect = load_detector()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([resize_rgb(np.frombuffer(d, np.uint8).reshape(int(h), int(w), int(c))[:, :, 2::-1],
-                                     size, size).transpose(2, 0, 1)
-                          for d, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["channels"])])
+        for pdf in few_at_a_time(batches):
+            x = rgb_input(pdf, size)
             out = []
             for pid, cands in zip(pdf["photo_id"], detect(x)):
                 cands = np.asarray(cands, dtype=np.float64).reshape(-1, 6)

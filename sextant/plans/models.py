@@ -12,15 +12,17 @@ session load that saved copy instead of training again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sextant import schema
 from sextant.operators import ensemble as ens
-from sextant.operators import evaluation, tabular, trees
+from sextant.operators import curves, evaluation, tabular, trees
 from sextant.operators.latest import current_passengers, latest_outcomes
-from sextant.session import shared_dir
+from sextant.session import materialize, shared_dir
 from sextant.sources.csv import read_prediction_csv, write_prediction_csv
 from sextant.sources.tables import read_table
 
@@ -70,9 +72,10 @@ def train_forest(spark: SparkSession, data_dir: str, model_dir: str, depth: int
     model = ens.fit_tabular(train, ["forest"], {"forest": lambda t: trees.fit_forest(t, depth=depth)})
     model.save(model_dir, spark)
     _loaded.pop((spark.sparkContext.applicationId, model_dir), None)
-    summary = _train_summary(model, train, "forest").select(
+    summary = materialize(_train_summary(model, train, "forest").select(
         "n_rows", F.lit(trees.FOREST_TREES).alias("n_trees"), F.lit(7).alias("n_features"),
-        "train_accuracy", "positive_rate")
+        "train_accuracy", "positive_rate"))
+    train.unpersist()
     return model, summary
 
 
@@ -90,6 +93,13 @@ def saved_model(spark: SparkSession, data_dir: str, kind: str, model_dir: str |
     return _saved[key]
 
 
+def _remember(spark: SparkSession, data_dir: str, kind: str, path: str) -> None:
+    """Let later jobs use a newly trained model; predictions of the one before no longer count."""
+    key = (spark.sparkContext.applicationId, data_dir, kind)
+    _saved[key] = path
+    _written.pop(key, None)
+
+
 _loaded: dict = {}
 
 
@@ -103,12 +113,51 @@ def load_model(spark: SparkSession, path: str) -> ens.TabularModel:
 
 def forest_train_save(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the 500-tree forest on the current labelled manifest and save it."""
-    model_dir = model_dir or shared_dir(spark, "forest-model")
-    model, summary = train_forest(spark, data_dir, model_dir)
-    _saved[(spark.sparkContext.applicationId, data_dir, "forest")] = model_dir
+    path = model_dir or shared_dir(spark, "forest-model")
+    _, summary = train_forest(spark, data_dir, path)
+    if not model_dir:
+        _remember(spark, data_dir, "forest", path)
     return summary
 
 
+def forest_retrain_promote(spark: SparkSession, data_dir: str, model_dir: str | None = None, current_dir: str | None = None,
+                           cut_off: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Retrain the forest with outcomes reported before cut_off, and save the better of it and the current forest.
+
+    Both are measured on the boarding-list passengers whose outcome was reported
+    later. The retrained forest is promoted if its area under the ROC curve is higher.
+    """
+    columns = ["survived", *schema.FEATURES]
+    known = training_table(spark, data_dir).select(*columns)
+    truth = latest_outcomes(read_table(spark, data_dir, "outcomes")).where("survived is not null")
+    reported = (read_table(spark, data_dir, "boarding_list").join(truth, "passenger_id")
+                .withColumn("survived", F.col("survived").cast("string")))
+    early = F.col("recorded_at") < F.lit(cut_off).cast("timestamp_ntz")
+    more = tabular.training_rows(known.unionByName(reported.where(early).select(*columns))).persist()
+    models = {"current": load_model(spark, saved_model(spark, data_dir, "forest", current_dir)),
+              "retrained": ens.fit_tabular(more, ["forest"])}
+    rows = {"current": known.count(), "retrained": more.count()}
+    more.unpersist()
+
+    later = reported.where(~early)
+    pairs = materialize(reduce(DataFrame.unionByName, [
+        model.transform(later).select(F.lit(name).alias("candidate"), F.col("survived").cast("int").alias("survived"),
+                                      F.col("p_forest").alias("score"), (F.col("y_forest") == F.col("survived").cast("int")).alias("right"))
+        for name, model in models.items()]))
+    accuracy = {r["candidate"]: r for r in pairs.groupBy("candidate").agg(
+        F.count("*").alias("n"), F.avg(F.col("right").cast("int")).alias("accuracy")).collect()}
+    auc = {r["candidate"]: r["auc"] for r in curves.roc_auc(curves.threshold_counts(pairs, ["candidate"]), ["candidate"]).collect()}
+    better = auc.get("retrained") is not None and auc["retrained"] > auc["current"]
+    promoted = "retrained" if better else "current"
+    model_dir = model_dir or shared_dir(spark, "promoted-forest")
+    models[promoted].save(model_dir, spark)
+    _loaded.pop((spark.sparkContext.applicationId, model_dir), None)
+    return spark.createDataFrame(
+        [(name, rows[name], accuracy[name]["n"] if name in accuracy else 0, accuracy[name]["accuracy"] if name in accuracy else None,
+          auc.get(name), name == promoted) for name in models],
+        "candidate string, train_rows bigint, eval_rows bigint, accuracy double, auc double, promoted boolean")
+
+
 def score_boarding(spark: SparkSession, data_dir: str, model: ens.TabularModel) -> DataFrame:
     bl = read_table(spark, data_dir, "boarding_list")
     return model.transform(bl)
@@ -121,10 +170,11 @@ def forest_batch_predict(spark: SparkSession, data_dir: str, model_dir: str | No
     scored = score_boarding(spark, data_dir, model)
     out = scored.select("passenger_id", F.col("y_forest").cast("string").alias("survived"),
                         F.col("p_forest").alias("probability"), *BOARDING_COLUMNS)
-    out_dir = out_dir or shared_dir(spark, "forest-predictions")
-    write_prediction_csv(out, out_dir)
-    _written[(spark.sparkContext.applicationId, data_dir, "forest")] = out_dir
-    return read_prediction_csv(spark, out_dir, PREDICTION_SCHEMA, NOMINAL, DECLARED_DOMAINS)
+    path = out_dir or shared_dir(spark, "forest-predictions")
+    write_prediction_csv(out, path)
+    if not model_dir and not out_dir:
+        _written[(spark.sparkContext.applicationId, data_dir, "forest")] = path
+    return read_prediction_csv(spark, path, PREDICTION_SCHEMA, NOMINAL, DECLARED_DOMAINS)
 
 
 _written: dict = {}
@@ -187,15 +237,17 @@ def train_ensemble(spark: SparkSession, data_dir: str, model_dir: str) -> tuple[
     stacked = F.inline(F.array(*[F.struct(F.lit(i + 1).alias("member"), F.lit(f).alias("family"),
                                           F.col(f).alias("train_accuracy"))
                                  for i, f in enumerate(model.families)]))
-    summary = rows.select("n_rows", stacked).select("member", "family", "n_rows", "train_accuracy")
+    summary = materialize(rows.select("n_rows", stacked).select("member", "family", "n_rows", "train_accuracy"))
+    train.unpersist()
     return model, summary
 
 
 def ensemble_train_save(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the seven-member ensemble with per-column weights and save it as one model."""
-    model_dir = model_dir or shared_dir(spark, "ensemble-model")
-    _, summary = train_ensemble(spark, data_dir, model_dir)
-    _saved[(spark.sparkContext.applicationId, data_dir, "ensemble")] = model_dir
+    path = model_dir or shared_dir(spark, "ensemble-model")
+    _, summary = train_ensemble(spark, data_dir, path)
+    if not model_dir:
+        _remember(spark, data_dir, "ensemble", path)
     return summary
 
 
@@ -207,10 +259,11 @@ def ensemble_batch_predict(spark: SparkSession, data_dir: str, model_dir: str |
     out = scored.select("passenger_id",
                         F.when(F.col("votes") >= model.min_votes(), "1").otherwise("0").alias("survived"),
                         "votes", *BOARDING_COLUMNS)
-    out_dir = out_dir or shared_dir(spark, "ensemble-predictions")
-    write_prediction_csv(out, out_dir)
-    _written[(spark.sparkContext.applicationId, data_dir, "ensemble")] = out_dir
-    return read_prediction_csv(spark, out_dir, VOTE_SCHEMA, NOMINAL, DECLARED_DOMAINS)
+    path = out_dir or shared_dir(spark, "ensemble-predictions")
+    write_prediction_csv(out, path)
+    if not model_dir and not out_dir:
+        _written[(spark.sparkContext.applicationId, data_dir, "ensemble")] = path
+    return read_prediction_csv(spark, path, VOTE_SCHEMA, NOMINAL, DECLARED_DOMAINS)
 
 
 def ensemble_verify(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sextant.operators import vision
+from sextant.operators import convnet, vision
 from sextant.sources.tables import read_table
 
 
@@ -48,6 +48,21 @@ def classify_photo_folder(spark: SparkSession, folder: str, network_dir: str, da
     return vision.classify_images(decoded, net, read_table(spark, data_dir, "class_names"), size)
 
 
+def photo_classify(spark: SparkSession, folder: str, data_dir: str, size: int = 224) -> DataFrame:
+    """Top class, name and probability per decodable photo of `folder`, from the network in table photo_network."""
+    layers = convnet.read_network(read_table(spark, data_dir, "photo_network"))
+    decoded, _ = decoded_photos(spark, folder)
+    return convnet.classify_photos(decoded, layers, read_table(spark, data_dir, "class_names"), size)
+
+
+def photo_detect(spark: SparkSession, folder: str, data_dir: str, size: int = 512) -> DataFrame:
+    """The three best boxes per decodable photo of `folder`, from the network in table detector_network."""
+    names = read_table(spark, data_dir, "class_names")
+    detector = convnet.grid_detector(convnet.read_network(read_table(spark, data_dir, "detector_network")), names.count())
+    decoded, _ = decoded_photos(spark, folder)
+    return vision.detect_objects(decoded, detector, names, size=size)
+
+
 def detection_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo's three best detector boxes with class names and pixel coordinates."""
     return vision.top_detections(read_table(spark, data_dir, "detections"),

@@ -75,3 +75,23 @@ def test_feature_importances_cover_the_seven_features(fitted):
     model, _, _ = fitted
     imp = model.members["forest"].stages[-1].featureImportances.toArray()
     assert len(imp) == 7 and abs(imp.sum() - 1) < 1e-9 and (imp >= 0).all()
+
+
+def test_promotion_keeps_the_better_forest(spark, sf_dir, scratch):
+    rows = {r["candidate"]: r for r in models.forest_retrain_promote(spark, sf_dir, model_dir=scratch).collect()}
+    current, retrained = rows["current"], rows["retrained"]
+    assert current["eval_rows"] == retrained["eval_rows"] > 0 and current["train_rows"] < retrained["train_rows"]
+    assert retrained["promoted"] == (retrained["auc"] > current["auc"]) != current["promoted"]
+    saved = ens.TabularModel.load(scratch, spark)
+    truth = latest_outcomes(read_table(spark, sf_dir, "outcomes")).where("recorded_at >= timestamp_ntz'2026-05-01'")
+    right = (models.score_boarding(spark, sf_dir, saved).drop("survived").join(truth, "passenger_id")
+             .agg(F.avg((F.col("y_forest") == F.col("survived")).cast("int"))).first()[0])
+    assert right == pytest.approx((retrained if retrained["promoted"] else current)["accuracy"])
+
+
+def test_verify_scores_the_predictions_of_a_given_forest(spark, sf_dir, scratch):
+    assert models.forest_train_save(spark, sf_dir, model_dir=f"{scratch}/forest").first()["n_trees"] == 500
+    written = models.forest_batch_predict(spark, sf_dir, f"{scratch}/forest", f"{scratch}/predictions")
+    truth = latest_outcomes(read_table(spark, sf_dir, "outcomes")).withColumnRenamed("survived", "truth")
+    right = written.join(truth, "passenger_id").where("survived = truth").count()
+    assert models.forest_verify(spark, sf_dir, f"{scratch}/predictions").first()["correct"] == right

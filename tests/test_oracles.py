@@ -8,7 +8,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from sextant.plans import digits, evaluation, manifest, notebook, photos, tensors
+from sextant.plans import digits, evaluation, manifest, monitoring, notebook, photos, tensors
 
 CASES = [
     (evaluation.prediction_labels, evaluation.PREDICTION_LABELS_SQL),
@@ -62,6 +62,10 @@ CASES = [
     (digits.digit_dense_forward, digits.DIGIT_DENSE_FORWARD_SQL),
     (digits.digit_confusion_counts, digits.DIGIT_CONFUSION_COUNTS_SQL),
     (photos.detection_top3, photos.DETECTION_TOP3_SQL),
+    (monitoring.survival_by_group, monitoring.SURVIVAL_BY_GROUP_SQL),
+    (monitoring.manifest_history, monitoring.MANIFEST_HISTORY_SQL),
+    (monitoring.model_weekly_monitor, monitoring.MODEL_WEEKLY_MONITOR_SQL),
+    (monitoring.scoring_drift, monitoring.SCORING_DRIFT_SQL),
 ]
 
 
