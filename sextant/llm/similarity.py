@@ -228,6 +228,15 @@ def other_hubs(tiles: DataFrame, labels: DataFrame, percent: int, turn: int) ->
             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
 
 
+def few_pairs_left(tiles: DataFrame, labels: DataFrame, per_row: int = 10) -> bool:
+    """Whether comparing all sets of a tile across components takes at most per_row pairs per row of the tiles."""
+    n = F.col("n").cast("double")
+    parts = with_components(tiles, labels).groupBy("tile", "component").agg(F.count("*").alias("n"))
+    left = (parts.groupBy("tile").agg(F.sum(n).alias("n"), F.sum(n * n).alias("inside"))
+            .agg(F.sum(n * n - F.col("inside")) <= 2 * per_row * F.sum("n")).first()[0])
+    return left is None or left
+
+
 def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_hubs: int = 3, block_rows: int = 1000) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of `percent` or more over shingles of `width` words.
 
@@ -238,7 +247,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_
     1. Documents meet in a tile for each of their rarest shingles. In a tile, each
        set is compared with the smallest set of its size band, not with all others.
     2. The links found make components. Where a tile holds several, another hub is
-       tried, more_hubs times at most.
+       tried, more_hubs times at most, unless few pairs are left to compare.
     3. Where a tile still holds several components, all sets are compared across
        them, in blocks of about block_rows.
 
@@ -259,6 +268,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_
 
     labels = connected_components(links)
     for turn in range(more_hubs):
+        if few_pairs_left(tiles, labels):
+            break
         found = written(similar(written(bounded(other_hubs(tiles, labels, percent, turn), nodes, percent)), docs, nodes, width, percent))
         if found.isEmpty():
             break
