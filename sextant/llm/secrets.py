@@ -26,13 +26,20 @@ BASE_RULES = [
     Rule("hex", r"[0-9a-f]{32,}"),
 ]
 
+#: A private key from its BEGIN line to its END line, with anything in between but another key's BEGIN or END. Where the END
+#: line is missing, the key goes on as far as runs of base64 do, with quotes or comment marks around them, and a short last line.
+KEY_FILE = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+            r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+            r"|(?:\s*+(?:Proc-Type|DEK-Info): [^\n\\]*+)*+(?:(?:[\s\"'>#*|]|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++"
+            r"(?:(?:\r?\n|\\n)[ \t\"'>#*|]*+[A-Za-z0-9+/=]{1,15}+(?![^\r\n\\\"']))?+)?+")
+
 #: Published token formats of code hosts, chat and payment services, web tokens and key files.
 FORMAT_RULES = [
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"sk_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("key_file", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("key_file", KEY_FILE),
 ]
 
 

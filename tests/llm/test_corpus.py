@@ -122,6 +122,22 @@ def test_secrets_are_found_and_removed(spark):
     assert clean[1] == "é😀 [assign]' api_key=short" and clean[4] is None and clean[0] == made_up[0]
 
 
+def test_redaction_leaves_nothing_of_a_key_file(spark):
+    rng = random.Random(4)  # the keys are made up: random characters between the lines of a key file
+    body = ["".join(rng.choices("ABCDEFghijkl0123456789+/", k=n)) for n in (64, 64, 64, 10)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [begin, *body, end]
+    head = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = ["\n".join(lines), "\r\n".join(lines), "\\n".join(lines), "\n".join("# " + line for line in lines)[2:],
+             "\n".join([*head, *body, end]), "\n".join(lines[:-1]), "\\n".join(lines[:-1]), "\n".join([*head, *body]),
+             "\n".join(lines[:3]), begin, "\n".join([begin, *body * 3000, end])]
+    df = spark.createDataFrame([(i, f"before {t}\nand after it") for i, t in enumerate(texts)]
+                               + [(100, f"{texts[5]}\nso much for one\n{texts[0]} and two")], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.redact(df, secrets.BASE_RULES + secrets.FORMAT_RULES).collect()}
+    assert clean.pop(100) == "[key_file]\nso much for one\n[key_file] and two"
+    assert set(clean.values()) == {"before [key_file]\nand after it"}
+
+
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
 def test_similarity_classes_are_exact(docs, texts, width, percent):
     sets = {}
