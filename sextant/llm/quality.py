@@ -60,8 +60,12 @@ def usual_ranges(measures: DataFrame, least_rows: int, fence: float) -> DataFram
 
     Each group's values go into one quantile sketch per measure. A group of fewer
     than least_rows documents takes the ranges of its language, from the merged
-    sketches of the language's sources; nothing is read again for that. The limit
-    lies `fence` times the middle half's spread outside the middle half.
+    sketches of the language's sources; nothing is read again for that.
+
+    The spread is twice the distance from the median to the nearer quartile. Junk
+    of one kind lies on one side of the median, so it can't widen the range that
+    it is judged by unless it is half of the group. The limit lies half a spread
+    plus `fence` spreads from the median.
     """
     names = list(ADAPTIVE)
     groups = materialize(measures.groupBy("lang", "source").agg(
@@ -73,9 +77,9 @@ def usual_ranges(measures: DataFrame, least_rows: int, fence: float) -> DataFram
     cols = []
     for m, least in ADAPTIVE.items():
         sketch = F.when(own, F.col(m)).otherwise(F.col(f"lang_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = fence * F.greatest(high - low, F.lit(least))
-        cols += [(high + reach).alias(f"max_{m}"), (low - reach).alias(f"min_{m}")]
+        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        reach = (0.5 + fence) * F.greatest(2 * F.least(middle - low, high - middle), F.lit(least))
+        cols += [(middle + reach).alias(f"max_{m}"), (middle - reach).alias(f"min_{m}")]
     return both.filter(own | (F.col("lang_n") >= least_rows)).select(
         F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *cols)
 

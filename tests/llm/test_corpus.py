@@ -82,6 +82,13 @@ def test_quality_thresholds_follow_the_group(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_junk_does_not_raise_the_limit_of_its_source(spark):
+    clean = [(i, " ".join(f"w{i}x{j}" for j in range(80)), "en", "a") for i in range(140)]
+    junk = [(1000 + i, " ".join(f"w{i}x{j}$$" for j in range(80)), "en", "a") for i in range(60)]
+    got = quality.quality_rules(spark.createDataFrame(clean + junk, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.filter("kept").collect()} == {r[0] for r in clean}
+
+
 def test_shards_are_even_gapless_and_mixed(spark):
     rows = [(i, None if i % 50 == 0 else "t" * (i % 90), "big" if i % 3 else f"s{i % 7}") for i in range(1000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
