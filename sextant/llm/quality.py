@@ -60,7 +60,9 @@ def usual_ranges(measures: DataFrame, least_rows: int, fence: float) -> DataFram
 
     Each group's values go into one quantile sketch per measure. A group of fewer
     than least_rows documents takes the ranges of its language, from the merged
-    sketches of the language's sources; nothing is read again for that.
+    sketches of the language's sources, and a language of fewer those of the whole
+    corpus; nothing is read again for that. Word length differs between languages,
+    so what is usual within such a small language counts as usual too.
 
     The spread is twice the distance from the median to the nearer quartile. Junk
     of one kind lies on one side of the median, so it can't widen the range that
@@ -72,16 +74,24 @@ def usual_ranges(measures: DataFrame, least_rows: int, fence: float) -> DataFram
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in names)))
     langs = groups.groupBy(F.col("lang").alias("of_lang")).agg(
         F.sum("n").alias("lang_n"), *(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in names))
-    both = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-    own = F.col("n") >= least_rows
-    cols = []
-    for m, least in ADAPTIVE.items():
-        sketch = F.when(own, F.col(m)).otherwise(F.col(f"lang_{m}"))
+    corpus = groups.agg(*(F.kll_merge_agg_double(m).alias(f"corpus_{m}") for m in names))
+    levels = groups.join(langs, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(corpus)
+    small = F.col("lang_n") < least_rows
+
+    def ends(sketch: Column, least: float) -> tuple[Column, Column]:
         low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
         reach = (0.5 + fence) * F.greatest(2 * F.least(middle - low, high - middle), F.lit(least))
-        cols += [(middle + reach).alias(f"max_{m}"), (middle - reach).alias(f"min_{m}")]
-    return both.filter(own | (F.col("lang_n") >= least_rows)).select(
-        F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *cols)
+        return middle - reach, middle + reach
+
+    cols = []
+    for m, least in ADAPTIVE.items():
+        low, high = ends(F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"lang_{m}")), least)
+        corpus_low, corpus_high = ends(F.col(f"corpus_{m}"), least)
+        if m == "mean_word_chars":
+            corpus_low, corpus_high = F.least(low, corpus_low), F.greatest(high, corpus_high)
+        cols += [F.when(small, corpus_high).otherwise(high).alias(f"max_{m}"),
+                 F.when(small, corpus_low).otherwise(low).alias(f"min_{m}")]
+    return levels.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *cols)
 
 
 def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated_percent: int = 50,
@@ -96,9 +106,9 @@ def quality_rules(docs: DataFrame, least_words: int = 50, most_repeated_percent:
     far outside, what is usual in its group.
 
     Null texts have no words and fail. Null languages and sources are groups of
-    their own. Groups whose whole language has fewer than least_rows documents
-    have no usual range; the base rules alone decide there. Rows that repeat a
-    doc_id are judged each by its own text. Other columns are ignored.
+    their own. Where a whole language has fewer than least_rows documents, the
+    corpus says what is usual. Rows that repeat a doc_id are judged each by its
+    own text. Other columns are ignored.
     """
     measures = materialize(text_measures(docs).withColumn(
         "base_failed", (F.col("n_words") < least_words)

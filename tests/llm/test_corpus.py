@@ -89,6 +89,16 @@ def test_junk_does_not_raise_the_limit_of_its_source(spark):
     assert {r.doc_id for r in got.filter("kept").collect()} == {r[0] for r in clean}
 
 
+def test_junk_is_dropped_from_small_languages_too(spark):
+    clean = [(i, " ".join(f"w{i}x{j}" for j in range(80)), "en", "a") for i in range(150)]
+    rare = [(200 + i, " ".join(f"w{i}x{j}" * 5 for j in range(80)), "long-worded", "a") for i in range(9)]
+    alone = [(300, " ".join(f"w{j}" for j in range(80)), None, None)]
+    junk = [(1000 + i, " ".join(f"w{i}x{j}$$" for j in range(80)), lang, "a") for i, lang in enumerate(["long-worded", None, "other"])]
+    schema = "doc_id long, text string, lang string, source string"
+    got = quality.quality_rules(spark.createDataFrame(clean + rare + alone + junk, schema))
+    assert {r.doc_id for r in got.filter("kept").collect()} == {r[0] for r in clean + rare + alone}
+
+
 def test_shards_are_even_gapless_and_mixed(spark):
     rows = [(i, None if i % 50 == 0 else "t" * (i % 90), "big" if i % 3 else f"s{i % 7}") for i in range(1000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
