@@ -71,15 +71,15 @@ def find_secrets(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     a run of hex digits, searches every text. Positions are code points, the end
     exclusive.
 
-    A null text has no secrets. Rows that repeat a doc_id are searched each by its
-    own text. Other columns are kept; a column named secrets is replaced. An
+    A null text has no secrets. Rows that repeat a doc_id, or have none, are searched
+    each by its own text. Other columns are kept; a column named secrets is replaced. An
     empty table gives an empty result.
     """
     found, unindexed = candidates(docs, {r.kind: r.pattern for r in rules})
     text = filled(F.col("text"))
     if found is not None:
         marked = docs.drop("secrets").join(found.select(F.col("doc_id").alias("_doc_id"), F.col("rules").alias("_rules")),
-                                           F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
+                                           F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
     else:
         marked = docs.drop("secrets").withColumn("_rules", F.lit(None).cast("array<string>"))
     spans = [matches(text, r, i) if r.kind in unindexed else

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sextant.llm import bpe, chat, exact, language, licenses, packing, quality, secrets, shards, similarity, trigrams
 from sextant.llm.encoding import encode_texts
 
@@ -222,6 +223,23 @@ def test_licence_notices_are_named(spark):
     assert {i: f for i, f in got.items() if f} == {100: ["mit"], 101: ["apache"]} and len(got) == 63
 
 
+def test_pipeline_tells_rows_with_repeated_and_missing_ids_apart(spark):
+    text = lambda name, end="": " ".join(f"{name}{j}" for j in range(100)) + end
+    secret = " password: abcdefgh1234"  # made up
+    rows = [(1, text("a")), (1, text("a")), (1, text("b")), (2, "too short"), (2, text("c")), (None, text("d", secret)), (None, text("d", secret)),
+            (None, "short"), (None, text("e")), (9, text("f")), (8, text("f")), (None, text("f")), (7, text("g", " x")), (6, text("g")), (None, text("g", " y"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "").localCheckpoint()
+    want = [(1, text("a")), (1, text("b")), (2, text("c")), (None, text("d", " [assign]")), (None, text("e")), (8, text("f")), (6, text("g"))]
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
+
+
+def test_secrets_of_rows_without_an_id_are_found(spark):
+    df = spark.createDataFrame([(None, "password: abcdefgh1234"), (None, "nothing"), (1, "nothing")], "doc_id long, text string")  # made up
+    assert sorted(r.n for r in secrets.find_secrets(df, secrets.BASE_RULES).select(F.size("secrets").alias("n")).collect()) == [0, 0, 1]
+
+
 def test_empty_tables_give_empty_results(spark, ranks):
     none = spark.createDataFrame([], SCHEMA)
     for result in (exact.exact_duplicates(none), quality.quality_rules(none), shards.mixture_shards(none, 4),
