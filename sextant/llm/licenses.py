@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -31,6 +32,9 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "reserved": ["All rights reserved", "No part of this publication may be reproduced without permission"],
 }
+#: Words of notices that are common in other texts too.
+EVERYDAY = set("a all and any as at be by can code except file for form forms free in is it may no not of or part person program "
+               "source style subject terms the this to under use version with without work you".split())
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *NOTICES]
 
@@ -52,29 +56,44 @@ def with_terms(paragraphs: DataFrame) -> DataFrame:
             .withColumn("terms", F.concat("words", F.filter(pairs, lambda p: p.contains(" ")))))
 
 
+def notice_sets(family: str) -> list[list[str]]:
+    """The different words of each of the family's notices."""
+    return [sorted({w for w in "".join(c if c.isalnum() else " " for c in notice.lower()).split()}) for notice in NOTICES[family]]
+
+
 def template_share(words: Column, family: str) -> Column:
     """The largest share of one of the family's notices whose words the paragraph has."""
-    shares = []
-    for notice in NOTICES[family]:
-        own = sorted({w for w in "".join(c if c.isalnum() else " " for c in notice.lower()).split()})
-        shares.append(F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own))
+    shares = [F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / len(own) for own in notice_sets(family)]
     return F.greatest(*shares) if len(shares) > 1 else shares[0]
 
 
+def may_hold_notice(text: Column, confirm: float) -> Column:
+    """Whether a text has a word without which no notice is confirmed: of each notice, one word more than may be missing."""
+    marks = set()
+    for own in (own for family in NOTICES for own in notice_sets(family)):
+        rare = sorted(own, key=lambda w: (w in EVERYDAY, -len(w), w))
+        marks.update(rare[:len(own) - ceil(confirm * len(own) - 1e-9) + 1])
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(marks))})(?![\p{{L}}\p{{N}}])")
+
+
 def train_licenses(docs: DataFrame, sample_docs: int = 400, features: int = 1 << 13, variants: int = 24,
-                   confirm: float = 0.8) -> LicenseModel:
-    """Fit the classifier on varied notices and on paragraphs of at most about sample_docs documents.
+                   confirm: float = 0.8, most_lines: int = 4) -> LicenseModel:
+    """Fit the classifier on varied notices and on lines of at most about sample_docs documents.
 
     Each notice is varied by leaving out words and by adding text around it.
-    Paragraphs that hold a notice's words aren't taken as examples without a
-    licence. A fifth of the rows is kept from fitting and calibrates the least
+    Lines that hold a notice's words, alone or with up to most_lines - 1 lines
+    before and after them, aren't taken as examples without a licence. A fifth of the rows is kept from fitting and calibrates the least
     probability: one that nearly no paragraph without a licence reaches.
     """
     spark = docs.sparkSession
     total = max(docs.count(), 1)
     share = F.pmod(F.xxhash64("doc_id", F.lit("licences")), F.lit(1_000_000)) / 1_000_000
-    sample = with_terms(docs.filter(share * total < sample_docs).select(F.explode(F.split(filled(F.col("text")), "\n")).alias("paragraph")))
-    plain = sample.filter(F.greatest(*(template_share(F.col("words"), f) for f in NOTICES)) < confirm).limit(50 * sample_docs)
+    lines = docs.filter(share * total < sample_docs).select(F.split(filled(F.col("text")), "\n").alias("lines"))
+    first = lambda i: F.greatest(i + 2 - most_lines, F.lit(1))
+    sample = with_terms(lines.select(F.explode(F.transform("lines", lambda line, i: F.struct(line.alias("paragraph"), F.array_join(
+        F.slice("lines", first(i), i + most_lines + 1 - first(i)), "\n").alias("near")))).alias("s")).select("s.*"))
+    near = notice_words(F.col("near"))
+    plain = sample.filter(F.greatest(*(template_share(near, f) for f in NOTICES)) < confirm).limit(50 * sample_docs)
     notices = spark.createDataFrame([(FAMILIES.index(f), n) for f, texts in NOTICES.items() for n in texts], "label int, notice string")
     around = F.element_at(F.array(*map(F.lit, ["", "Copyright 2020 the authors. ", "Note: ", "Notice. "])), F.col("i") % 4 + 1)
     varied = notices.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).select("label", F.concat(
@@ -92,28 +111,58 @@ def train_licenses(docs: DataFrame, sample_docs: int = 400, features: int = 1 <<
     return LicenseModel(terms, model, max(0.5, wrong or 0.0))
 
 
-def find_licenses(docs: DataFrame, model: LicenseModel, confirm: float = 0.8) -> DataFrame:
-    """Find licence notices in every paragraph (line) of every document.
+def passages(docs: DataFrame, confirm: float, most_lines: int) -> DataFrame:
+    """Stretches of 1 to most_lines lines that may hold a notice: doc_id, row, at (the first line), n_lines and paragraph."""
+    marked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), filled(F.col("text")).alias("text")).filter(
+        may_hold_notice(F.col("text"), confirm)).select("doc_id", "row", F.split("text", "\n").alias("lines")).withColumn(
+        "marked", F.transform("lines", lambda line: may_hold_notice(line, confirm)))
+    near = F.filter(F.transform("lines", lambda line, i: F.when(
+        F.array_contains(F.slice("marked", i + 1, most_lines), True) & (line != ""),
+        F.struct(i.alias("at"), F.slice("lines", i + 1, most_lines).alias("ahead")))), lambda s: s.isNotNull())
+    return (marked.select("doc_id", "row", F.explode(near).alias("s")).select("doc_id", "row", "s.*")
+            .withColumn("n_lines", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
+            .filter(F.element_at("ahead", F.col("n_lines")) != "")
+            .select("doc_id", "row", "at", "n_lines", F.array_join(F.slice("ahead", F.lit(1), F.col("n_lines")), "\n").alias("paragraph"))
+            .filter(may_hold_notice(F.col("paragraph"), confirm)))
+
+
+def apart(found: Column) -> Column:
+    """Of (last line, lines, first line, probability) in order, those that share no line with one taken before."""
+    def add(done: Column, s: Column) -> Column:
+        free = s["at"] > done["last"]
+        return F.struct(F.when(free, s["last"]).otherwise(done["last"]).alias("last"),
+                        F.when(free, F.array_append(done["taken"], s)).otherwise(done["taken"]).alias("taken"))
+
+    none = F.array().cast("array<struct<last:int,n_lines:int,at:int,probability:double>>")
+    return F.aggregate(found, F.struct(F.lit(-1).alias("last"), none.alias("taken")), add, lambda done: done["taken"])
+
+
+def find_licenses(docs: DataFrame, model: LicenseModel, confirm: float = 0.8, most_lines: int = 4) -> DataFrame:
+    """Find licence notices in every document, each in one line or wrapped over up to most_lines lines.
 
-    Returns one row per input row: doc_id and notices, an array of (paragraph
-    number from 0, family, probability), empty if there are none. A paragraph
-    counts if the classifier's best family reaches the calibrated probability and
-    the words of one of that family's notices are in it, up to a share of `confirm`.
+    Returns one row per input row: doc_id and notices, an array of (paragraph: the
+    number from 0 of the notice's first line, family, probability), empty if there
+    are none. Lines count if the classifier's best family reaches the calibrated
+    probability and the words of one of that family's notices are in them, up to a
+    share of `confirm`. Of overlapping finds of one family, the one that ends first
+    and has the fewest lines counts. Only lines near a word that notices can't do
+    without are classified; no other line could be confirmed.
 
     Null and empty texts have no notices. Rows that repeat a doc_id get the notices
     of all of them. Other columns are ignored; an empty table gives an empty result.
     """
-    lines = with_terms(docs.select("doc_id", F.posexplode(F.split(filled(F.col("text")), "\n")).alias("at", "paragraph"))
-                       .filter("paragraph != ''"))
-    scored = model.classifier.transform(model.terms.transform(lines)).select(
-        "doc_id", "at", "words", F.col("prediction").cast("int").alias("family_no"),
+    scored = model.classifier.transform(model.terms.transform(with_terms(passages(docs, confirm, most_lines)))).select(
+        "doc_id", "row", "at", "n_lines", "words", F.col("prediction").cast("int").alias("family_no"),
         F.array_max(vector_to_array("probability")).alias("probability"))
     confirmed = F.lit(False)
     for i, family in enumerate(FAMILIES[1:], 1):
         confirmed = F.when(F.col("family_no") == i, template_share(F.col("words"), family) >= confirm).otherwise(confirmed)
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family_no") + 1)
-    notices = (scored.filter((F.col("family_no") > 0) & (F.col("probability") >= model.least_probability)).filter(confirmed)
+    spans = (scored.filter((F.col("family_no") > 0) & (F.col("probability") >= model.least_probability)).filter(confirmed)
+             .groupBy("doc_id", "row", family.alias("family")).agg(F.sort_array(F.collect_list(F.struct(
+                 (F.col("at") + F.col("n_lines") - 1).alias("last"), "n_lines", "at", "probability"))).alias("found")))
+    notices = (spans.select("doc_id", "family", F.explode(apart(F.col("found"))).alias("s"))
                .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
-                   F.col("at").alias("paragraph"), family.alias("family"), "probability"))).alias("notices")))
+                   F.col("s.at").alias("paragraph"), "family", "s.probability"))).alias("notices")))
     none = F.array().cast("array<struct<paragraph:int,family:string,probability:double>>")
     return docs.select("doc_id").join(notices, "doc_id", "left").withColumn("notices", F.coalesce("notices", none))

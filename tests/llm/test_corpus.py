@@ -223,6 +223,23 @@ def test_licence_notices_are_named(spark):
     assert {i: f for i, f in got.items() if f} == {100: ["mit"], 101: ["apache"]} and len(got) == 63
 
 
+def test_wrapped_licence_notices_are_named_once(spark):
+    plain = [(i, " ".join(f"word{(i * j) % 97}" for j in range(1, 30)) + "\nand more lines of text") for i in range(60)]
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    mpl = ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not distributed with this",
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/."]
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions",
+           "are met:"]
+    named = [(100 + i, "\n".join(["import os", "", *(mark + line for line in notice), "", "x = 1"]))
+             for i, (mark, notice) in enumerate([("", gpl), ("# ", gpl), ("", mpl), (" * ", mpl), ("", bsd), ("// ", bsd)])]
+    two = [(200, "Released under the MIT License.\nReleased under the MIT License.")]
+    df = spark.createDataFrame(plain + named + two, "doc_id long, text string")
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.find_licenses(df, licenses.train_licenses(df)).collect()}
+    want = {100 + i: [(2, family)] for i, family in enumerate(["gpl", "gpl", "mpl", "mpl", "bsd", "bsd"])} | {200: [(0, "mit"), (1, "mit")]}
+    assert {i: found for i, found in got.items() if found} == want
+
+
 def test_pipeline_tells_rows_with_repeated_and_missing_ids_apart(spark):
     text = lambda name, end="": " ".join(f"{name}{j}" for j in range(100)) + end
     secret = " password: abcdefgh1234"  # made up
