@@ -29,15 +29,20 @@ def language_samples(labelled: DataFrame, docs_per_lang: int = 40, chars_per_doc
     """Raw dictionary content per language: the first characters of about docs_per_lang labelled documents each.
 
     Both parameters bound the sample, whatever the size of the table. Documents
-    are picked by a hash of their id; very short ones are passed over.
+    are picked by a hash of their id. Texts under 100 characters are passed over
+    unless a language has too few longer ones; up to ten of them then stand in for
+    each that is missing.
     """
-    usable = labelled.filter("lang is not null and length(text) >= 100")
-    counts = usable.groupBy("lang").count()
+    usable = labelled.filter("lang is not null and length(text) > 0").withColumn("short", F.length("text") < 100)
+    counts = usable.groupBy("lang").agg(F.count_if(~F.col("short")).alias("n_long"), F.count_if("short").alias("n_short"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("dictionary")), F.lit(1_000_000)) / 1_000_000
-    picked = (usable.join(counts, "lang").filter(share * F.col("count") < docs_per_lang)
-              .select("lang", "doc_id", F.substring("text", 1, chars_per_doc).alias("text"))
-              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("docs")))
-    return {r["lang"]: plain("\n".join(d["text"] for d in r["docs"][:2 * docs_per_lang])) for r in picked.collect()}
+    missing = F.greatest(docs_per_lang - F.col("n_long"), F.lit(0))
+    chosen = F.when(F.col("short"), share * F.col("n_short") < 10 * missing).otherwise(share * F.col("n_long") < docs_per_lang)
+    picked = (usable.join(counts, "lang").filter(chosen)
+              .select("lang", "short", "doc_id", F.substring("text", 1, chars_per_doc).alias("text"))
+              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("short", "doc_id", "text"))).alias("docs")))
+    most = lambda docs: 2 * docs_per_lang * (10 if docs[-1]["short"] else 1)
+    return {r["lang"]: plain("\n".join(d["text"] for d in r["docs"][:most(r["docs"])])) for r in picked.collect()}
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, bytes], narrow: float = 0.01, block_bytes: int = 4096) -> DataFrame:

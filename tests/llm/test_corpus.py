@@ -215,6 +215,12 @@ def test_language_is_that_of_the_closest_dictionary(spark):
     assert got == {i: "und" if i >= 100 else "aa" if i % 2 else "bb" for i, _ in rows}
 
 
+def test_languages_with_only_short_texts_are_learned(spark):
+    rows = [(i, f"long text {i} " * 20, "aa") for i in range(60)] + [(100 + i, f"short {i}", "bb") for i in range(30)] + [(200, "brief", "aa")]
+    samples = language.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert set(samples) == {"aa", "bb"} and samples["bb"].count(b"short") == 30 and b"brief" not in samples["aa"]
+
+
 def test_licence_notices_are_named(spark):
     plain = [(i, " ".join(f"word{(i * j) % 97}" for j in range(1, 30)) + "\nand more lines of text") for i in range(60)]
     named = [(100, "words\nReleased under the MIT License."), (101, "Licensed under the Apache License, Version 2.0."), (102, None)]
