@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.llm.bitslices import top_k
 from sextant.llm.encoding import encode_texts
 from sextant.llm.exact import exact_duplicates
 from sextant.llm.language import held_out, identify_languages, language_samples
@@ -16,6 +17,8 @@ from sextant.llm.quality import quality_rules
 from sextant.llm.secrets import BASE_RULES, FORMAT_RULES, find_secrets, spelled
 from sextant.llm.shards import mixture_shards
 from sextant.llm.similarity import similarity_classes
+from sextant.llm.vectors import fixed_point
+from sextant.llm.whitening import fit_whitening, identity_error, whiten
 from sextant.sources.tables import read_table
 
 
@@ -84,3 +87,19 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_licenses(docs, train_licenses(docs))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"),
                         F.array_join(F.array_distinct("notices.family"), ",").alias("families"), "notices")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows, by integer inner product, to every hundredth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 1024).alias("x"))
+    return top_k(vectors, "x", F.col("vec_id") % 100 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 strongest components, with the fit's own measures."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    model = fit_whitening(vectors, "x")
+    rows = whiten(vectors, "x", model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(vectors, "x", model)).alias("identity_error"))
