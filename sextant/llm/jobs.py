@@ -13,6 +13,7 @@ from sextant.llm.exact import exact_duplicates
 from sextant.llm.language import held_out, identify_languages, language_samples
 from sextant.llm.licenses import find_licenses, train_licenses
 from sextant.llm.packing import pack
+from sextant.llm.phrases import collocations
 from sextant.llm.quality import quality_rules
 from sextant.llm.secrets import BASE_RULES, FORMAT_RULES, find_secrets, spelled
 from sextant.llm.shards import mixture_shards
@@ -103,3 +104,8 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                        F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(vectors, "x", model)).alias("identity_error"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(read_table(spark, data_dir, "documents"))
