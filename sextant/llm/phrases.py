@@ -8,6 +8,7 @@ suffixes that are equal so far is a phrase, and its size is the phrase's count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint
 SLICES = 64
 
 
-def word_numbers(batches: Batches, most_words: int = 2_000_000) -> Iterator[Flush]:
+def word_numbers(batches: Batches, most_words: int = 1_000_000) -> Iterator[Flush]:
     """Number the words of (lang, text) rows, about most_words at a time.
 
     Gives the word numbers of all texts in a row with a 0 after each piece of text, each
@@ -142,14 +143,71 @@ def three_way_quicksort(columns: np.ndarray, weights: np.ndarray, known: np.ndar
                     waiting.append((part, depth + 1))
 
 
+def packed(table: pa.Table) -> bytes:
+    """A table of suffixes as compressed bytes; in the order of their words they take little room."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def suffix_table(flush: Flush, bounds: np.ndarray, most_words: int, least: int, crowded: int, buckets: int) -> pa.Table:
+    """The distinct suffixes of some texts that can still be frequent, with how often each occurs and the bucket it goes to.
+
+    A suffix ends where a run in it is too rare. It goes to a bucket by its two leading
+    words, or by more of them where a beginning occurs more than `crowded` times; shorter
+    beginnings are then counted apart. `known` is the number of words that decided.
+    """
+    ids, owners, words, langs = flush
+    hashes = run_hashes(flush)
+    often = [np.where(h > 0, bounds[(h >> np.uint64(64 - len(bounds).bit_length() + 1)).astype(np.int64)], 0) for h in hashes]
+    at = lambda array, by: np.append(array[by:], np.zeros(by, array.dtype))
+    length = (often[0] >= least).astype(np.int64)
+    for width in range(2, most_words + 1):  # a run of that many words is as rare as the rarest run in it
+        run = at(often[min(width, 3) - 1], max(width - 3, 0))
+        length += (length == width - 1) & (run >= least)
+    lead = np.where(often[1] <= crowded, 2, np.where(often[2] <= crowded, 3, most_words))
+    keys = [np.zeros_like(hashes[0]), *hashes] + [hashes[2] ^ at(hashes[2], by) * FACTORS[0] for by in range(1, most_words - 2)]
+    tables = []
+    for width in range(most_words + 1):
+        chosen = np.flatnonzero(ids > 0) if width == 0 else np.flatnonzero((length >= width) & ((width < lead) | (length == width)))
+        if not len(chosen):
+            continue
+        known = np.minimum(lead[chosen], width)
+        first, n = distinct_rows([owners[chosen], known, *(ids[chosen + j] for j in range(width))])
+        places, known = chosen[first], known[first]
+        bucket = np.choose(known, [key[places] for key in keys]) % np.uint64(buckets)
+        tables.append(pa.table({
+            "bucket": pa.array(bucket.astype(np.int64)), "lang": pa.array([langs[i] for i in owners[places].tolist()], pa.string()),
+            "words": pa.array([b" ".join([words[j] for j in run]).decode() for run in ids[places[:, None] + np.arange(width)].tolist()], pa.string()),
+            "known": pa.array(known.astype(np.int8)), "n": pa.array(n, pa.int64())}))
+    return pa.concat_tables(tables).sort_by([("bucket", "ascending"), ("lang", "ascending"), ("words", "ascending")])
+
+
+def frequent_phrases(suffixes: pa.Table, most_words: int, least: int) -> pa.RecordBatch:
+    """The phrases of whole buckets of suffixes that occur `least` times or more, with their counts."""
+    lang, known, n = suffixes["lang"].combine_chunks(), suffixes["known"].to_numpy().astype(np.int64), suffixes["n"].to_numpy()
+    text = suffixes["words"].combine_chunks()
+    split = pc.split_pattern(text, " ")
+    sizes = np.where(pc.equal(text, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(split).to_numpy())
+    starts, codes = split.offsets.to_numpy()[:-1], split.flatten().dictionary_encode().indices.to_numpy() + 1
+    words = [np.where(sizes > j, codes[np.minimum(starts + j, len(codes) - 1)], 0) for j in range(most_words)]
+    leading = lang.dictionary_encode().indices.to_numpy() * (most_words + 1) + known + 1
+    found = list(three_way_quicksort([leading, *words], n, known + 1, least))
+    rows = pa.array([row for row, _, _ in found], pa.int64())
+    phrases = [" ".join(w[:depth - 1]) for w, (_, depth, _) in zip(split.take(rows).to_pylist(), found)]
+    return pa.RecordBatch.from_pydict({
+        "lang": lang.take(rows), "phrase": pa.array(phrases, pa.string()), "n_words": pa.array([depth - 1 for _, depth, _ in found], pa.int32()),
+        "count": pa.array([count for _, _, count in found], pa.int64())})
+
+
 def phrase_counts(docs: DataFrame, most_words: int, least: int, crowded: int = 50_000) -> DataFrame:
     """How often each phrase of up to most_words words occurs within pieces of text, per language, if `least` times or more.
 
     Returns lang, phrase (its words, joined by a space), n_words and count. A first pass
-    bounds the counts of short runs from above; a suffix ends where a run in it is too
-    rare, which leaves out most of them. Equal suffixes are added up before they are
-    sent. They are sent by two leading words, or by more of them where a beginning
-    occurs more than `crowded` times; its own count is then sent apart. The empty phrase
+    bounds the counts of short runs from above, which leaves out most suffixes. Equal
+    suffixes are added up before they are sent, and sent in compressed blocks, one for
+    each bucket. A bucket holds what comes from about 16 MB of text. The empty phrase
     counts all words of a language.
     """
     spark = docs.sparkSession
@@ -157,69 +215,23 @@ def phrase_counts(docs: DataFrame, most_words: int, least: int, crowded: int = 5
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"), docs["text"].cast("string"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counts = spark.sparkContext.broadcast(run_counts(texts, 1 << min(25, max(12, (n_bytes // 16).bit_length()))))
-    layout = "lang string, words string, known int, n long, place long"
+    buckets = max(64, n_bytes >> 24)
 
     def suffixes(batches: Batches) -> Batches:
-        bounds = counts.value
         for flush in word_numbers(batches):
-            ids, owners, words, langs = flush
-            often = [np.where(h > 0, bounds[(h >> np.uint64(64 - len(bounds).bit_length() + 1)).astype(np.int64)], 0) for h in run_hashes(flush)]
-            at = lambda array, by: np.append(array[by:], np.zeros(by, array.dtype))
-            length = (often[0] >= least).astype(np.int64)
-            for width in range(2, most_words + 1):  # a run of that many words is as rare as the rarest run in it
-                run = at(often[min(width, 3) - 1], max(width - 3, 0))
-                length += (length == width - 1) & (run >= least)
-            # How many leading words decide about the task: more where many suffixes begin alike.
-            lead = np.where(often[1] <= crowded, 2, np.where(often[2] <= crowded, 3, most_words))
-            out = []
-            for width in range(most_words + 1):
-                # Beginnings shorter than the leading words are counted apart, whole suffixes from the leading words on.
-                chosen = np.flatnonzero(ids > 0) if width == 0 else np.flatnonzero((length >= width) & ((width < lead) | (length == width)))
-                if not len(chosen):
-                    continue
-                known = np.minimum(lead[chosen], width)
-                columns = [owners[chosen], known, *(ids[chosen + j] for j in range(width))]
-                first, n = distinct_rows(columns)
-                spelled = [b" ".join([words[c[i]] for c in columns[2:]]).decode() for i in first.tolist()]
-                heads = [" ".join(s.split(" ")[:k]) for s, k in zip(spelled, known[first].tolist())]
-                own = [langs[i] for i in columns[0][first].tolist()]
-                out.append(pa.RecordBatch.from_pydict({
-                    "lang": pa.array(own, pa.string()), "words": pa.array(spelled, pa.string()), "known": pa.array(known[first], pa.int32()),
-                    "n": pa.array(n, pa.int64()), "place": pa.array([xxhash.xxh64_intdigest(f"{k} {lang} {head}") >> 1 for k, lang, head in zip(
-                        known[first].tolist(), own, heads)], pa.int64())}))
-            yield from out
+            table = suffix_table(flush, counts.value, most_words, least, crowded, buckets)
+            found, starts = np.unique(table["bucket"].to_numpy(), return_index=True)
+            ends = np.append(starts[1:], table.num_rows)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(found), "block": pa.array(
+                [packed(table.slice(a, b - a).drop_columns("bucket")) for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())})
 
     def count(batches: Batches) -> Batches:
-        held: list[pa.RecordBatch] = []
-
-        def sort(table: pa.Table) -> pa.RecordBatch:
-            lang, known, n = table["lang"].combine_chunks(), table["known"].to_numpy(), table["n"].to_numpy()
-            split = pc.split_pattern(table["words"].combine_chunks(), " ")
-            coded = split.flatten().dictionary_encode()
-            starts, sizes = split.offsets.to_numpy()[:-1], np.where(table["words"].combine_chunks().to_numpy(False) == "", 0, pc.list_value_length(split).to_numpy())
-            codes = np.append(coded.indices.to_numpy() + 1, 0)
-            words = [np.where(sizes > j, codes[np.minimum(starts + j, len(codes) - 1)], 0) for j in range(most_words)]
-            leading = lang.dictionary_encode().indices.to_numpy() * (most_words + 1) + known + 1
-            found = list(three_way_quicksort([leading, *words], n, known + 1, least))
-            row = np.array([f[0] for f in found], np.int64)
-            phrases = [" ".join(p[:f[1] - 1]) for p, f in zip(split.take(pa.array(row)).to_pylist(), found)]
-            return pa.RecordBatch.from_pydict({"lang": lang.take(pa.array(row)), "phrase": pa.array(phrases, pa.string()), "n_words": pa.array(
-                [f[1] - 1 for f in found], pa.int32()), "count": pa.array([f[2] for f in found], pa.int64())})
-
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) > 500_000:  # rows come by place: sort what is complete
-                table = pa.Table.from_batches(held)
-                place = table["place"].to_numpy()
-                end = int(np.searchsorted(place, place[-1]))
-                if end:
-                    yield sort(table.slice(0, end))
-                held = table.slice(end).to_batches()
-        if any(b.num_rows for b in held):
-            yield sort(pa.Table.from_batches(held))
+        rows = ((bucket, block) for b in batches for bucket, block in zip(b.column(0).to_pylist(), b.column(1)))
+        for _, blocks in groupby(rows, key=lambda row: row[0]):
+            yield frequent_phrases(pa.concat_tables([pa.ipc.open_stream(block.as_buffer()).read_all() for _, block in blocks]), most_words, least)
 
     path = shared_dir(spark, "phrases")
-    (texts.mapInArrow(suffixes, layout).repartition("place").sortWithinPartitions("place")
+    (texts.mapInArrow(suffixes, "bucket long, block binary").repartition("bucket").sortWithinPartitions("bucket")
      .mapInArrow(count, "lang string, phrase string, n_words int, count long").write.parquet(path))
     return spark.read.parquet(path)
 
