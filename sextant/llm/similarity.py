@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from sextant.session import shared_dir, ship_package
 
 BITS = 1024
 SLICES = 64
+EARLIER = 8
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -175,17 +177,25 @@ def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, per
 def across(percent: int) -> Callable[[Batches], Batches]:
     """Pairs of nodes in different components that may be similar, tile by tile.
 
-    Rows come sorted by (tile, low, high), the two blocks of a tile to compare.
+    Rows come sorted by (tile, low, high), the two blocks of a tile to compare. Each has
+    the last of its node's tiles that come before this one: a pair that shares one of
+    them is left to that tile, so that near copies aren't reported for every shingle.
     """
     def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         low, high, block, size, node, component = (group.column(i).to_numpy() for i in range(1, 7))
-        marks = bit_rows(group.column(7))
+        marks, tile = bit_rows(group.column(7)), group.column(0)[0].as_py()
+        before = group.column(8).combine_chunks()
+        n_before = pc.list_value_length(before).to_numpy()
+        earlier = np.full((len(node), EARLIER), tile)  # no earlier tile is this one
+        earlier[np.arange(EARLIER) < n_before[:, None]] = before.flatten().to_numpy()
         one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found = []
         for i in one:
             j = other[(component[other] != component[i]) & (100 * np.minimum(size[other], size[i]) >= percent * np.maximum(size[other], size[i]))]
             j = j[node[j] > node[i]] if low[0] == high[0] else j
             j = j[may_be_similar(size[i], size[j], marks[i], marks[j], percent)]
+            if len(j):
+                j = j[~(earlier[j][:, :, None] == earlier[i, :n_before[i]]).any((1, 2))]
             found.append(np.stack([np.full(len(j), node[i]), node[j]]))
         return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
 
@@ -259,7 +269,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_
     ship_package(docs.sparkSession)
     signed = signatures(docs, width, percent)
     nodes = written(signed.filter("marks is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("marks").alias("marks")))
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("marks").alias("marks"), F.first("rare").alias("rare")))
     tiles = written(signed.select(F.explode("rare").alias("tile"), "size", "node").repartition("tile")
                     .sortWithinPartitions("tile", "size", "node")
                     .mapInArrow(size_bands(percent), "tile long, size long, node long, hub long"))
@@ -278,11 +288,13 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80, more_
     labelled = with_components(tiles, labels)
     mixed = (labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
              .filter("low != high").select("tile", F.ceil(F.col("n") / block_rows).alias("blocks")))
-    blocks = (labelled.join(mixed, "tile").join(nodes.select("node", "marks"), "node")
+    place = F.array_position("rare", F.col("tile")).cast("int")
+    blocks = (labelled.join(mixed, "tile").join(nodes.select("node", "marks", "rare"), "node")
+              .withColumn("before", F.slice("rare", F.greatest(place - EARLIER, F.lit(1)), F.least(place - 1, F.lit(EARLIER))))
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                      "block", "size", "node", "component", "marks"))
+                      "block", "size", "node", "component", "marks", "before"))
     rest = (blocks.repartition("tile", "low", "high").sortWithinPartitions("tile", "low", "high")
             .mapInArrow(across(percent), "a long, b long").distinct())
     rest = written(rest.join(near, ["a", "b"], "left_anti"))
