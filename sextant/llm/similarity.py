@@ -174,30 +174,35 @@ def similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, per
             .mapInArrow(run, "a long, b long"))
 
 
-def across(percent: int) -> Callable[[Batches], Batches]:
+def across(percent: int, most_pairs: int = 100_000) -> Callable[[Batches], Batches]:
     """Pairs of nodes in different components that may be similar, tile by tile.
 
     Rows come sorted by (tile, low, high), the two blocks of a tile to compare. Each has
     the last of its node's tiles that come before this one: a pair that shares one of
     them is left to that tile, so that near copies aren't reported for every shingle.
     """
-    def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        low, high, block, size, node, component = (group.column(i).to_numpy() for i in range(1, 7))
-        marks, tile = bit_rows(group.column(7)), group.column(0)[0].as_py()
-        before = group.column(8).combine_chunks()
-        n_before = pc.list_value_length(before).to_numpy()
-        earlier = np.full((len(node), EARLIER), tile)  # no earlier tile is this one
-        earlier[np.arange(EARLIER) < n_before[:, None]] = before.flatten().to_numpy()
-        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = []
-        for i in one:
-            j = other[(component[other] != component[i]) & (100 * np.minimum(size[other], size[i]) >= percent * np.maximum(size[other], size[i]))]
-            j = j[node[j] > node[i]] if low[0] == high[0] else j
-            j = j[may_be_similar(size[i], size[j], marks[i], marks[j], percent)]
-            if len(j):
-                j = j[~(earlier[j][:, :, None] == earlier[i, :n_before[i]]).any((1, 2))]
-            found.append(np.stack([np.full(len(j), node[i]), node[j]]))
-        return np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    def compare(rows: pa.Table, ends: np.ndarray) -> Batches:
+        """Compare each row with the later ones of its group, which ends at ends[row], about most_pairs at a time."""
+        low, high, block, size, node, component = (rows.column(i).to_numpy() for i in range(1, 7))
+        marks, before = bit_rows(rows.column(7)), rows.column(8).combine_chunks()
+        known = np.arange(EARLIER) < pc.list_value_length(before).to_numpy()[:, None]
+        earlier = np.repeat(rows.column(0).to_numpy()[:, None], EARLIER, axis=1)  # no earlier tile is this one
+        earlier[known] = before.flatten().to_numpy()
+        partners = ends - np.arange(len(ends)) - 1
+        total, start = np.cumsum(partners), 0
+        while start < len(ends):
+            stop = max(start + 1, int(np.searchsorted(total, total[start] - partners[start] + most_pairs, "right")))
+            n = partners[start:stop]
+            i = np.repeat(np.arange(start, stop), n)
+            j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n)
+            start = stop
+            for passes in (lambda: (component[i] != component[j]) & ((low[i] == high[i]) | (block[i] != block[j])),
+                           lambda: 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]),
+                           lambda: may_be_similar(size[i], size[j], marks[i], marks[j], percent),
+                           lambda: ~((earlier[i][:, :, None] == earlier[j][:, None]) & known[i][:, :, None]).any((1, 2))):
+                kept = passes()
+                i, j = i[kept], j[kept]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[i], node[j])), pa.array(np.maximum(node[i], node[j]))], ["a", "b"])
 
     def run(batches: Batches) -> Batches:
         held = None
@@ -207,15 +212,12 @@ def across(percent: int) -> Callable[[Batches], Batches]:
                 return
             rows = rows.combine_chunks()
             keys = np.stack([rows.column(i).to_numpy() for i in range(3)], axis=1)
-            cuts = [0, *(np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1).tolist()]
-            ends = [*cuts[1:], rows.num_rows]
-            if batch:
-                held = rows.slice(cuts.pop())
-                ends.pop()
-            for start, stop in zip(cuts, ends):
-                a, b = compare(rows.slice(start, stop - start))
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            cuts = np.append(np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1, rows.num_rows)
+            if batch:  # the last group may go on
+                cuts = cuts[:-1]
+                held = rows.slice(cuts[-1] if len(cuts) else 0)
+            if len(cuts):
+                yield from compare(rows.slice(0, cuts[-1]), np.repeat(cuts, np.diff(cuts, prepend=0)))
     return run
 
 
