@@ -5,14 +5,14 @@ on Spark's distributed decision trees (not a split-for-split reproduction of
 those learners):
 
 * forest: bagged random trees, entropy splits, 3 random features per split;
-* best_first_tree: a Gini tree whose size is chosen by 10-fold cross-validation;
+* best_first_tree: a Gini tree grown best split first, its number of splits chosen by 10-fold cross-validation;
 * bayes_tree: a shallow tree with a naive Bayes classifier in each leaf;
 * c45_tree: an entropy tree with at least 2 rows per leaf, no reduced-error pruning;
 * logistic_tree: a shallow tree whose leaves hold logistic models (one logistic
   regression over the features and their interactions with the leaf);
 * functional_tree: a tree that may split on a logistic combination of the features
   (the logistic margin is appended to the features);
-* reduced_error_tree: a tree whose size is chosen on a held-out tenth.
+* reduced_error_tree: a tree grown on nine tenths of the rows and pruned by its errors on the rest.
 
 Every fitted member reads the `features` column of `operators.tabular` (the
 Bayes tree also reads the raw columns) and adds `prob_<family>`, the probability
@@ -27,14 +27,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (Interaction, OneHotEncoder, QuantileDiscretizer, SQLTransformer, VectorAssembler,
                                 VectorSlicer)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.operators.pruning import GROWTH, CutTree, fit_best_first_tree, fit_reduced_error_tree
+
 FAMILIES = ("forest", "best_first_tree", "bayes_tree", "c45_tree", "logistic_tree", "functional_tree",
             "reduced_error_tree")
 
@@ -43,11 +43,7 @@ FOREST_TREES, FOREST_SUBSET = 500, "3"
 # MLlib grows trees level by level and caps depth at 30; an unbounded 500-tree
 # forest does not fit in memory, so depth is a parameter with this default.
 FOREST_DEPTH = 8
-DEPTH_GRID = (2, 4, 6, 8)
 SEED = 42
-# Tree growth settings that change speed, not the model: memory for split statistics per pass
-# (more nodes split per pass over the data) and node ids cached (and checkpointed) between passes.
-GROWTH = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 def _cols(family: str) -> dict:
@@ -66,30 +62,12 @@ def fit_forest(train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_
     return Pipeline(stages=[rf]).fit(train)
 
 
-def fit_best_first_tree(train: DataFrame, folds: int = 10, seed: int = SEED) -> PipelineModel:
-    dt = DecisionTreeClassifier(impurity="gini", seed=seed, **GROWTH, **_cols("best_first_tree"))
-    grid = ParamGridBuilder().addGrid(dt.maxDepth, list(DEPTH_GRID)).build()
-    ev = MulticlassClassificationEvaluator(metricName="accuracy", predictionCol="pred_best_first_tree")
-    cv = CrossValidator(estimator=dt, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, seed=seed,
-                        parallelism=8)
-    return PipelineModel(stages=[cv.fit(train).bestModel])
-
-
 def fit_c45_tree(train: DataFrame, depth: int = 12, seed: int = SEED) -> PipelineModel:
     dt = DecisionTreeClassifier(impurity="entropy", minInstancesPerNode=2, maxDepth=depth, seed=seed,
                                 **GROWTH, **_cols("c45_tree"))
     return Pipeline(stages=[dt]).fit(train)
 
 
-def fit_reduced_error_tree(train: DataFrame, seed: int = SEED) -> PipelineModel:
-    dt = DecisionTreeClassifier(impurity="entropy", seed=seed, **GROWTH, **_cols("reduced_error_tree"))
-    grid = ParamGridBuilder().addGrid(dt.maxDepth, list(DEPTH_GRID)).build()
-    ev = MulticlassClassificationEvaluator(metricName="accuracy", predictionCol="pred_reduced_error_tree")
-    tvs = TrainValidationSplit(estimator=dt, estimatorParamMaps=grid, evaluator=ev, trainRatio=0.9, seed=seed,
-                               parallelism=8)
-    return PipelineModel(stages=[tvs.fit(train).bestModel])
-
-
 def fit_logistic_tree(train: DataFrame, depth: int = 2, seed: int = SEED) -> PipelineModel:
     tree = DecisionTreeClassifier(impurity="entropy", maxDepth=depth, seed=seed, leafCol="_lt_leaf",
                                   **_tmp_cols("lt"))
@@ -235,7 +213,7 @@ def positive_probability(family: str) -> Column:
 
 
 def save_member(model, family: str, path: str, spark: SparkSession) -> None:
-    if isinstance(model, BayesTreeModel):
+    if isinstance(model, (BayesTreeModel, CutTree)):
         model.save(path, spark)
     else:
         model.write().overwrite().save(path)
@@ -244,6 +222,8 @@ def save_member(model, family: str, path: str, spark: SparkSession) -> None:
 def load_member(family: str, path: str, spark: SparkSession):
     if family == "bayes_tree":
         return BayesTreeModel.load(path, spark)
+    if family in ("best_first_tree", "reduced_error_tree"):
+        return CutTree.load(path, family, spark)
     return PipelineModel.load(path)
 
 
@@ -253,6 +233,9 @@ def describe(model) -> dict:
         tree = model.router.stages[0]
         return {"learner": "DecisionTree+NaiveBayes", "trees": 1, "nodes": tree.numNodes, "depth": tree.depth,
                 "summary": json.dumps({"leaves": len({r[0] for r in model.table}), "table_rows": len(model.table)})}
+    if isinstance(model, CutTree):
+        return {"learner": "DecisionTree, cut back", "trees": 1, "nodes": 2 * model.n_splits + 1, "depth": model.depth,
+                "summary": json.dumps({"splits": model.n_splits, "splits_before": model.tree.numNodes // 2})}
     last = model.stages[-1]
     kind = type(last).__name__.replace("ClassificationModel", "").replace("Model", "")
     if hasattr(last, "trees"):

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sextant import schema
 from sextant.operators import ensemble as ens
-from sextant.operators import curves, evaluation, tabular, trees
+from sextant.operators import curves, evaluation, pruning, tabular, trees
 from sextant.operators.latest import current_passengers, latest_outcomes
 from sextant.session import materialize, shared_dir
 from sextant.sources.csv import read_prediction_csv, write_prediction_csv
@@ -283,7 +283,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, family: str) -> DataFrame
 
 
 def gini_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gini tree sized by 10-fold cross-validation; probability and label per boarding passenger."""
+    """Best-first Gini tree sized by 10-fold cross-validation; probability and label per boarding passenger."""
     return _fit_and_score(spark, data_dir, "best_first_tree")
 
 
@@ -308,10 +308,19 @@ def functional_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tree sized on a held-out tenth; probability and label per boarding passenger."""
+    """Tree pruned by its errors on a held-out tenth; probability and label per boarding passenger."""
     return _fit_and_score(spark, data_dir, "reduced_error_tree")
 
 
+def tree_size_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many splits the best-first tree deserves: errors on seen and unseen passengers at every size."""
+    train = training_table(spark, data_dir)
+    sized = pruning.compare_sizes(tabular.fit_features(train).transform(train))
+    n_rows = int(sized.counts.sum())
+    rows = [(s, n_rows, int(seen), int(unseen), s == sized.chosen) for s, (seen, unseen) in enumerate(zip(sized.train_errors, sized.cv_errors))]
+    return spark.createDataFrame(rows, "splits int, n_rows bigint, train_errors bigint, cv_errors bigint, chosen boolean")
+
+
 def ensemble_describe(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per member of the saved ensemble: its learner, trees, nodes, depth and a one-line summary."""
     model = load_model(spark, saved_model(spark, data_dir, "ensemble", model_dir))
