@@ -1,7 +1,7 @@
 """Manifest ingestion and upsert.
 
-`validate_manifest` splits delivered rows into valid rows and a quarantine
-with the first broken rule. `upsert_manifest` merges deliveries into a stored
+`ingest_manifest` splits delivered records into clean rows and a quarantine
+with the columns at fault. `upsert_manifest` merges deliveries into a stored
 current-passenger table: versions are written as new folders, and a ledger of
 applied deliveries is written last, as the commit. A run that stops before its
 ledger entry leaves an uncommitted version that the next run ignores, and a
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sextant.operators.latest import current_passengers
-from sextant.schema import DOMAINS
+from sextant.schema import DOMAINS, PASSENGER_SCHEMA
 
 
 def _whole_non_negative(c: Column) -> Column:
@@ -26,44 +26,53 @@ def _in_domain(c: Column, values) -> Column:
     return c.isNotNull() & c.isin(list(values))
 
 
-def rejection_reason(df: DataFrame) -> Column:
-    """The first declared rule a manifest row breaks, or null when it is valid.
+def broken_rules() -> dict[str, Column]:
+    """Per column with a declared rule, in table order, whether a row breaks it. Case and white space count."""
+    return {
+        "survived": ~_in_domain(F.col("survived"), DOMAINS["survived"]),
+        "pclass": ~_in_domain(F.col("pclass"), [1.0, 2.0, 3.0]),
+        "sex": ~_in_domain(F.col("sex"), DOMAINS["sex"]),
+        "age": F.col("age").isNotNull() & (F.isnan("age") | (F.col("age") < 0) | (F.col("age") > 80)),
+        "sibsp": ~_whole_non_negative(F.col("sibsp")),
+        "parch": ~_whole_non_negative(F.col("parch")),
+        "fare": F.col("fare").isNotNull() & (F.isnan("fare") | (F.col("fare") < 0) | (F.col("fare") > 1000)),
+        "embarked": F.col("embarked").isNotNull() & ~F.col("embarked").isin(list(DOMAINS["embarked"])),
+    }
 
-    Comparisons are exact: case and white space count.
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Delivered records with their values as declared, and `problems`, the columns at fault in table order.
+
+    A column is at fault if its text can't be read as its type or its value breaks the
+    column's rule. A record with too few or too many fields has the one problem `record`.
     """
-    rules = [
-        ("survived", ~_in_domain(F.col("survived"), DOMAINS["survived"])),
-        ("pclass", ~_in_domain(F.col("pclass"), [1.0, 2.0, 3.0])),
-        ("sex", ~_in_domain(F.col("sex"), DOMAINS["sex"])),
-        ("embarked", F.col("embarked").isNotNull() & ~F.col("embarked").isin(list(DOMAINS["embarked"]))),
-        ("age", F.col("age").isNotNull() & (F.isnan("age") | (F.col("age") < 0) | (F.col("age") > 80))),
-        ("fare", F.col("fare").isNotNull() & (F.isnan("fare") | (F.col("fare") < 0) | (F.col("fare") > 1000))),
-        ("sibsp", ~_whole_non_negative(F.col("sibsp"))),
-        ("parch", ~_whole_non_negative(F.col("parch"))),
-    ]
-    out = F.lit(None).cast("string")
-    for name, broken in reversed(rules):
-        out = F.when(broken, F.lit(f"invalid {name}")).otherwise(out)
-    return out
-
-
-def validate_manifest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantine): distinct valid rows, and distinct invalid rows with a reason.
-
-    Every distinct input row lands in exactly one of the two.
+    given = [f"given_{f.name}" for f in PASSENGER_SCHEMA.fields]
+    typed = (records.withColumnsRenamed({f.name: f"given_{f.name}" for f in PASSENGER_SCHEMA.fields})
+             .withColumns({f.name: F.col(f"given_{f.name}").try_cast(f.dataType) for f in PASSENGER_SCHEMA.fields}))
+    rules = broken_rules()
+    at_fault = [F.when((F.col(f"given_{c}").isNotNull() & F.col(c).isNull()) | rules.get(c, F.lit(False)), F.lit(c)) for c in PASSENGER_SCHEMA.names]
+    problems = (F.when(F.col("n_fields") != len(given), F.array(F.lit("record")))
+                .otherwise(F.filter(F.array(*at_fault), lambda c: c.isNotNull())))
+    return typed.withColumn("problems", problems).drop("n_fields", *given)
+
+
+def ingest_manifest(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load delivered records: write the clean manifest and the quarantine under `out_dir`, and return both as written.
+
+    The manifest has each distinct row once. The quarantine has each distinct rejected
+    record once: passenger_id, where it can be read, problems, and the record's text. The
+    files are parsed once, into the table of all records that both are made from.
     """
-    tagged = rows.distinct().withColumn("reason", rejection_reason(rows))
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantine
-
-
-def ingest_manifest(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean manifest and its quarantine under `out_dir`; return the clean table as written."""
-    valid, quarantine = validate_manifest(rows)
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    return rows.sparkSession.read.parquet(f"{out_dir}/manifest")
+    spark = records.sparkSession
+    (check_records(records).withColumn("rejected", F.size("problems") > 0)
+     .write.mode("overwrite").partitionBy("rejected").parquet(f"{out_dir}/delivered"))
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in PASSENGER_SCHEMA.fields]
+    delivered = spark.read.schema(", ".join([*columns, "record string", "problems array<string>", "rejected boolean"])).parquet(f"{out_dir}/delivered")
+    parts = {"manifest": delivered.filter("not rejected").select(PASSENGER_SCHEMA.names),
+             "quarantine": delivered.filter("rejected").select("passenger_id", "problems", "record")}
+    for name, part in parts.items():
+        part.distinct().write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return tuple(spark.read.schema(part.schema).parquet(f"{out_dir}/{name}") for name, part in parts.items())
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -11,6 +11,7 @@ from sextant.functions.text import deck, strip_double_quotes
 from sextant.operators import manifest as mf
 from sextant.operators.latest import current_passengers, latest_scores
 from sextant.session import materialize, shared_dir
+from sextant.sources.csv import read_records
 from sextant.sources.tables import read_table
 
 
@@ -18,10 +19,14 @@ def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_passengers(read_table(spark, data_dir, "passengers"), list(columns) or None)
 
 
-def manifest_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate delivered rows, quarantine broken ones with a reason, write the distinct clean rows."""
-    out_dir = out_dir or shared_dir(spark, "manifest-ingest")
-    return mf.ingest_manifest(read_table(spark, data_dir, "passengers"), out_dir)
+def manifest_ingest(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Read the manifest files in a folder, quarantine broken records, and write and return the distinct clean rows."""
+    return mf.ingest_manifest(read_records(spark, files, schema.PASSENGER_SCHEMA.names), out_dir or shared_dir(spark, "manifest-ingest"))[0]
+
+
+def manifest_rejects(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Load the manifest files in a folder and return the quarantine: records that can't be loaded, and why, for the sender to mend."""
+    return mf.ingest_manifest(read_records(spark, files, schema.PASSENGER_SCHEMA.names), out_dir or shared_dir(spark, "manifest-ingest"))[1]
 
 
 def manifest_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -198,13 +203,6 @@ SELECT b.passenger_id, s.predicted::VARCHAR AS survived, s.score AS probability,
        b.sibsp, b.parch, b.ticket, b.fare, b.cabin, b.embarked, b.listed_at
 FROM boarding_list b LEFT JOIN s USING (passenger_id)"""
 
-MANIFEST_INGEST_SQL = """
-SELECT DISTINCT * FROM passengers
-WHERE survived IN ('0', '1') AND pclass IN (1, 2, 3) AND sex IN ('male', 'female')
-  AND (embarked IS NULL OR embarked IN ('Q', 'S', 'C'))
-  AND (age IS NULL OR (age >= 0 AND age <= 80)) AND (fare IS NULL OR (fare >= 0 AND fare <= 1000))
-  AND sibsp >= 0 AND sibsp = floor(sibsp) AND parch >= 0 AND parch = floor(parch)"""
-
 MANIFEST_UPSERT_SQL = _CURRENT_SQL + "SELECT * FROM cur"
 
 

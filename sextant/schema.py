@@ -52,7 +52,7 @@ PASSENGER_SCHEMA = T.StructType([
     T.StructField("fare", T.DoubleType()),
     T.StructField("cabin", T.StringType()),
     T.StructField("embarked", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("source_file", T.StringType()),
 ])
 

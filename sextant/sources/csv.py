@@ -92,15 +92,23 @@ def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
-def read_manifest_csv(spark: SparkSession, path: str, schema: T.StructType,
-                      options: Mapping[str, str] | None = None) -> DataFrame:
-    """Manifest files with a header, read under the declared schema; '?' or an empty field is null.
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Comma-separated files with a header, as text columns, with each record's number of fields and its text as delivered.
 
-    Values that do not parse as their declared type also become null, so the
-    declared-domain checks of manifest ingestion quarantine the row.
+    Fields may stand in double quotes, inner quotes doubled, and then hold commas and
+    line breaks. So a file can't be cut into parts: each is read by one task. An empty
+    field or '?' is null.
     """
-    opts = {"header": "true", "nullValue": "?", "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE", **dict(options or {})}
-    df = spark.read.options(**opts).schema(schema).csv(path)
-    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
-                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
+    # Spark keeps the text of records that don't fit the declared columns. So more are declared than records have;
+    # one with exactly that many fields fits, and is spelled anew.
+    beyond = [f"_beyond_{i}" for i in range(4)]
+    declared = ", ".join(f"`{c}` string" for c in (*columns, *beyond, "_record"))
+    rows = spark.read.schema(declared).csv(
+        path, header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        mode="PERMISSIVE", columnNameOfCorruptRecord="_record")
+    spelled = F.concat_ws(",", *[F.coalesce(F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"')), F.lit("")) for c in (*columns, *beyond)])
+    rows = rows.withColumn("_record", F.coalesce("_record", spelled))
+    unquoted = F.regexp_replace("_record", '"[^"]*+"', "")
+    return rows.select(*[F.when(~F.col(c).isin("", "?"), F.col(c)).alias(c) for c in columns],
+                       (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).alias("n_fields"),
+                       F.col("_record").alias("record"))

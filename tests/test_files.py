@@ -66,27 +66,6 @@ def test_inferred_csv_keeps_text_columns(spark, scratch):
     assert isinstance(df.schema["Fare"].dataType, T.DoubleType)
 
 
-def test_manifest_csv_nulls_and_ingest(spark, scratch):
-    from sextant import schema
-    from sextant.operators.manifest import validate_manifest
-    from sextant.sources.csv import read_manifest_csv
-    path = os.path.join(scratch, "manifest.csv")
-    # Made-up manifest rows: one clean, one with '?' and empty nulls, one with an out-of-domain port.
-    with open(path, "w", encoding="utf-8") as f:
-        f.write("passenger_id,survived,pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked,loaded_at,"
-                "source_file\n")
-        f.write('1,1,1.0,"Doe, Mrs. Jane",female,29.0,0.0,0.0,PC 1,71.28,C85,C,2026-01-01T00:00:00,m-1.csv\n')
-        f.write('2,0,3.0,"Roe, Mr. Ed ",male,?,1.0,0.0,A/5 2,,,S,2026-01-01T00:00:00,m-1.csv\n')
-        f.write('3,0,3.0,"Poe, Mr. Al",male,30.0,0.0,0.0,349,8.05,,X,2026-01-01T00:00:00,m-1.csv\n')
-    df = read_manifest_csv(spark, path, schema.PASSENGER_SCHEMA)
-    rows = {r["passenger_id"]: r for r in df.collect()}
-    assert rows[2]["age"] is None and rows[2]["fare"] is None and rows[2]["cabin"] is None
-    assert rows[2]["name"] == "Roe, Mr. Ed "
-    valid, quarantine = validate_manifest(df)
-    assert sorted(r["passenger_id"] for r in valid.collect()) == [1, 2]
-    assert [r["reason"] for r in quarantine.collect()] == ["invalid embarked"]
-
-
 def test_arff_keeps_text_that_looks_like_syntax(spark, scratch):
     texts = ["% no comment", "@data", "?", "two\nlines", "\\n", "\\", "it's", " ?", "a\\\\n", None, "x,'y'", "\\%", "cr\r"]
     df = spark.createDataFrame([(t, float(i)) for i, t in enumerate(texts)], "word string, n double")

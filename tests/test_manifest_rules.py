@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sextant.operators import manifest as mf
 from sextant.operators.latest import current_passengers
+from sextant.sources.csv import read_records
 from sextant.sources.tables import read_table
 
 
@@ -17,11 +19,37 @@ def _rows(df):
 
 def test_ingest_splits_every_distinct_row_once(spark, data_root, scratch):
     rows = read_table(spark, os.path.join(data_root, "odd"), "passengers")
-    clean = mf.ingest_manifest(rows, scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    rows.withColumn("loaded_at", F.col("loaded_at").cast("string")).write.csv(
+        f"{scratch}/files", header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    clean, quarantine = mf.ingest_manifest(read_records(spark, f"{scratch}/files", rows.columns), f"{scratch}/out")
     assert clean.count() + quarantine.count() == rows.distinct().count()
-    assert quarantine.where(F.col("reason").isNull()).count() == 0
-    assert clean.join(quarantine.drop("reason"), clean.columns, "inner").count() == 0
+    assert quarantine.where(F.size("problems") == 0).count() == 0 < clean.count()
+    assert clean.schema.simpleString() == rows.schema.simpleString() and clean.exceptAll(rows.distinct()).isEmpty()
+
+
+HEADER = "passenger_id,survived,pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked,loaded_at,source_file"
+RECORDS = {  # made-up manifest records, with the problems to find in them
+    '1,1,1.0,"Doe, Mrs. ""Jane"" ",female,29.0,0.0,0.0,PC 1,71.28,C85,C,2026-01-01T00:00:00.123456,m-1.csv': [],
+    '2,0,3.0,"Roe,\nMr. Ed ",male,?,1.0,0.0,A/5 2,,,S,2026-01-01 00:00:00,m-1.csv': [],
+    "3,0,3.0,Poe,male,30.0,0.0,0.0,349,8.05,,X,2026-01-01T00:00:00,m-1.csv": ["embarked"],
+    '4,2,4,"Foe, ""B""\n",Male,abc,0.5,-1,349,1001,,,soon,m-1.csv': ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "loaded_at"],
+    "5,0,3.0,Short": ["record"],
+    '6,0,3.0,"One ""more",male,30.0,0.0,0.0,349,8.05,,S,2026-01-01T00:00:00,m-1.csv,left over': ["record"],
+    '"8","0","3.0","Many","male",,,,,,,,,,"a ""b""",,,"c"': ["record"],
+    "x7,0,3.0,No,male,NaN,0.0,0.0,349,8.05,,S,2026-01-01T00:00:00,m-1.csv": ["passenger_id", "age"],
+}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_broken_records_are_quarantined_with_their_text(spark, scratch, line_end):
+    for name in ("a", "b"):  # the same file delivered twice
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(line_end.join([HEADER, *(r.replace("\n", line_end) for r in RECORDS)]))
+    clean, quarantine = mf.ingest_manifest(read_records(spark, scratch, HEADER.split(",")), f"{scratch}/out")
+    found = {r.record.replace("\r\n", "\n"): r.problems for r in quarantine.collect()}
+    assert found == {record: problems for record, problems in RECORDS.items() if problems}
+    names = {r.passenger_id: (r.name.replace("\r\n", "\n"), r.age, r.source_file) for r in clean.collect()}
+    assert names == {1: ('Doe, Mrs. "Jane" ', 29.0, "m-1.csv"), 2: ("Roe,\nMr. Ed ", None, "m-1.csv")} and clean.count() == 2
 
 
 def test_upsert_batches_order_and_replays_agree(spark, sf_dir, scratch):

@@ -29,7 +29,6 @@ CASES = [
     (evaluation.apply_threshold, evaluation.APPLY_THRESHOLD_SQL),
     (evaluation.ensemble_vote, evaluation.ENSEMBLE_VOTE_SQL),
     (evaluation.score_calibration, evaluation.SCORE_CALIBRATION_SQL),
-    (manifest.manifest_ingest, manifest.MANIFEST_INGEST_SQL),
     (manifest.manifest_upsert, manifest.MANIFEST_UPSERT_SQL),
     (manifest.cabin_deck, manifest.CABIN_DECK_SQL),
     (manifest.drop_text_columns, manifest.DROP_TEXT_COLUMNS_SQL),
