@@ -222,7 +222,7 @@ def prediction_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
 PREDICTION_CSV_ROUNDTRIP_SQL = ATTACH_PREDICTIONS_SQL
 
 
-def _arff_attributes():
+def arff_attributes():
     from sextant.sources.arff import Attribute
     return [Attribute(n, k, d) for n, k, d in schema.PASSENGER_COLUMNS]
 
@@ -231,7 +231,7 @@ def export_manifest_arff(spark: SparkSession, data_dir: str, folder: str, files:
     """Write the current labelled manifest's declared columns as ARFF files under `folder`."""
     from sextant.sources.arff import write_arff
     cur = _current(spark, data_dir).select(*[n for n, _, _ in schema.PASSENGER_COLUMNS])
-    return write_arff(cur, folder, _arff_attributes(), relation="passengers", files=files)
+    return write_arff(cur, folder, arff_attributes(), relation="passengers", files=files)
 
 
 def arff_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from sextant.functions.text import escaped_text, unescaped_text
 from sextant.session import ship_package
 
 LINE_OPTIONS = {"quote": "'", "escape": "\\", "nullValue": "?", "ignoreLeadingWhiteSpace": "false",
@@ -160,43 +161,30 @@ class ArffDataSource(DataSource):
         return _ArffWriter(self.options["path"], self.options["header"])
 
 
-def escaped_text(text: Column) -> Column:
-    """Text on one line that can't be taken for a comment, a declaration or a missing value."""
-    for plain, mark in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
-        text = F.replace(text, F.lit(plain), F.lit(mark))
-    return F.regexp_replace(text, r"^(\s*)([%@?])", r"$1\\$2")
-
-
-def unescaped_text(text: Column) -> Column:
-    def piece(p: Column) -> Column:
-        for plain, mark in (("\n", "\\n"), ("\r", "\\r"), ("", "\\")):
-            p = F.replace(p, F.lit(mark), F.lit(plain))
-        return p
-    return F.array_join(F.transform(F.split(text, r"\\\\"), piece), "\\")
-
-
 def data_line(df: DataFrame, attributes: Sequence[Attribute]) -> Column:
     cols = [F.col(a.name).cast("string") if a.kind == "numeric" else
             escaped_text(F.col(a.name)) if a.kind == "string" else F.col(a.name) for a in attributes]
-    return F.to_csv(F.struct(*cols), LINE_OPTIONS)
+    return F.to_csv(F.struct(*cols), {**LINE_OPTIONS, "emptyValue": "''"})
 
 
-def write_arff(df: DataFrame, folder: str, attributes: Sequence[Attribute], relation: str = "table",
-               files: int | None = None) -> dict:
-    """Write `df` as ARFF files (one per task, each with the header); returns {'data_rows', 'files'}."""
-    spark = df.sparkSession
-    ship_package(spark)
-    spark.dataSource.register(ArffDataSource)
-    lines = df.select(data_line(df, attributes).alias("line"))
-    if files:
-        lines = lines.repartition(files)
+def save_lines(lines: DataFrame, folder: str, header: str) -> dict:
+    """Write a column `line` of data lines as ARFF files, one per task, each below the header; returns {'data_rows', 'files'}."""
+    ship_package(lines.sparkSession)
+    lines.sparkSession.dataSource.register(ArffDataSource)
     fs, root = _fs(folder)
     fs.create_dir(root, recursive=True)
-    lines.write.format("arff").option("header", header_text(relation, attributes)).mode("append").save(folder)
+    lines.write.format("arff").option("header", header).mode("append").save(folder)
     with fs.open_input_stream(f"{root.rstrip('/')}/{MANIFEST}") as f:
         return json.loads(f.read().decode("utf-8"))
 
 
+def write_arff(df: DataFrame, folder: str, attributes: Sequence[Attribute], relation: str = "table",
+               files: int | None = None) -> dict:
+    """Write `df` as ARFF files (one per task, each with the header); returns {'data_rows', 'files'}."""
+    lines = df.select(data_line(df, attributes).alias("line"))
+    return save_lines(lines.repartition(files) if files else lines, folder, header_text(relation, attributes))
+
+
 def read_header(folder: str) -> list[Attribute]:
     """Parse the header of the first ARFF file of a folder (headers are shared)."""
     fs, root = _fs(folder)

@@ -3,8 +3,11 @@
 * inferred: a header row and types inferred from the data, with declared text
   columns kept as text so a ticket like 0123 or 3101.0 is never re-typed;
 * raw: headerless, every column text (`_c0`, `_c1`, ...);
-* prediction files: a header row, single quotes with backslash escapes, '?'
-  for null, white space kept, timestamps with microseconds.
+* prediction files: a header row, single quotes with backslash escapes, line
+  breaks written as \\n and \\r, '?' for null (and \\? for a text '?'), white
+  space kept, timestamps with microseconds;
+* delivered records: double quotes, line breaks inside fields, and the text of
+  each record kept, so that broken ones can be sent back.
 
 Spark's writer trims white space by default and its default timestamp format
 drops microseconds; both are switched off here so every value round-trips.
@@ -18,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sextant.functions.text import escaped_text, unescaped_text
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LOCAL_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -66,8 +71,9 @@ def write_headerless_csv(df: DataFrame, path: str) -> None:
 
 
 def write_prediction_csv(df: DataFrame, path: str) -> None:
-    """Write all columns in the prediction dialect, replacing earlier output."""
-    df.write.mode("overwrite").options(**PREDICTION_DIALECT, **WRITE_ONLY).csv(path)
+    """Write all columns in the prediction dialect, replacing earlier output. A record stays on one line: see escaped_text."""
+    text = {f.name: escaped_text(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df.withColumns(text).write.mode("overwrite").options(**PREDICTION_DIALECT, **WRITE_ONLY).csv(path)
 
 
 def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
@@ -79,6 +85,7 @@ def read_prediction_csv(spark: SparkSession, path: str, schema: T.StructType,
     the sorted distinct non-null values found in the file (one small aggregate).
     """
     df = spark.read.options(**PREDICTION_DIALECT).schema(schema).csv(path)
+    df = df.withColumns({f.name: unescaped_text(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, T.StringType)})
     domains = dict(domains or {})
     missing = [c for c in nominal if c not in domains]
     if missing:

@@ -17,6 +17,8 @@ AWKWARD = [
     (3, "Ödön, Master. Zoë", "3101298.0", ""),
     (4, "'quoted' start", "?x", "F G73"),
     (5, "trailing space ", "PC 17599", None),
+    (6, "?", "two\nlines\r\n", ""),
+    (7, "", "\\n \\", "\\?"),
 ]
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("ticket", T.StringType()), T.StructField("cabin", T.StringType())])
@@ -27,13 +29,13 @@ def test_prediction_csv_keeps_every_value(spark, scratch):
     write_prediction_csv(df, scratch)
     back = read_prediction_csv(spark, scratch, SCHEMA, nominal=("cabin",))
     assert sorted(map(tuple, back.collect())) == sorted(AWKWARD)
-    assert set(back.schema["cabin"].metadata["domain"]) == {"", "C85 C87", "F G73"}
+    assert set(back.schema["cabin"].metadata["domain"]) == {"", "C85 C87", "F G73", "\\?"}
 
 
 def test_arff_round_trip_and_domain_check(spark, scratch):
     attrs = [arff.Attribute("id", "numeric"), arff.Attribute("name", "string"),
              arff.Attribute("ticket", "string"), arff.Attribute("port", "nominal", ("Q", "S", "C"))]
-    rows = [(float(i), n, t, p) for (i, n, t, _), p in zip(AWKWARD, ["Q", "S", None, "C", "S"])]
+    rows = [(float(i), n, t, p) for (i, n, t, _), p in zip(AWKWARD, ["Q", "S", None, "C", "S", "S", "C"])]
     df = spark.createDataFrame(rows, "id double, name string, ticket string, port string")
     info = arff.write_arff(df, scratch, attrs, relation="awkward rows", files=2)
     assert info["data_rows"] == len(rows)
