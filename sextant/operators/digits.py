@@ -93,6 +93,11 @@ class DenseNet:
     def flat(self) -> np.ndarray:
         return np.concatenate([np.concatenate([w.ravel(), b]) for w, b in zip(self.weights, self.biases)])
 
+    @property
+    def sizes(self) -> list[int]:
+        """Number of inputs, then of each layer's outputs."""
+        return [self.weights[0].shape[1], *(len(w) for w in self.weights)]
+
     @classmethod
     def from_flat(cls, v: np.ndarray, sizes: Sequence[int] = LAYER_SIZES) -> DenseNet:
         ws, bs, k = [], [], 0
@@ -146,7 +151,7 @@ def network_from_table(layer_weights: DataFrame, sizes: Sequence[int] | None = N
 def network_table(spark: SparkSession, net: DenseNet) -> DataFrame:
     rows = [(li + 1, u, [float(x) for x in w[u]], float(b[u]))
             for li, (w, b) in enumerate(zip(net.weights, net.biases)) for u in range(w.shape[0])]
-    return spark.createDataFrame(rows, "layer int, unit int, weights array<float>, bias float")
+    return spark.createDataFrame(rows, "layer int, unit int, weights array<double>, bias double")
 
 
 SCORE_SCHEMA = "digit_id bigint, split string, label int, probs array<double>, top_class int, top_prob double"
@@ -154,14 +159,14 @@ SCORE_SCHEMA = "digit_id bigint, split string, label int, probs array<double>, t
 
 def dense_forward(records: DataFrame, net: DenseNet, keep: Sequence[str] = ("digit_id", "split", "label"),
                   schema: str = SCORE_SCHEMA) -> DataFrame:
-    """Class probabilities and the top class of each record with 784 pixels, in Arrow batches.
+    """Class probabilities and the top class of each record with as many pixels as the network has inputs, in Arrow batches.
 
     top_class is the index of the largest logit, the lowest index on a tie.
     """
     spark = records.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(net.flat())
-    sizes = LAYER_SIZES
+    sizes = net.sizes
     keep = list(keep)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,7 +174,7 @@ def dense_forward(records: DataFrame, net: DenseNet, keep: Sequence[str] = ("dig
         for pdf in batches:
             if pdf.empty:
                 continue
-            z = model.logits(pixels_matrix(pdf["pixels"]))
+            z = model.logits(pixels_matrix(pdf["pixels"], sizes[0]))
             p = softmax(z)
             top = z.argmax(axis=1)
             out = pdf[keep].copy()
@@ -225,7 +230,7 @@ def sgd_epoch(shards: DataFrame, net: DenseNet, velocity: np.ndarray, lr: float,
     """
     ship_package(shards.sparkSession)
     bc = shards.sparkSession.sparkContext.broadcast(np.concatenate([net.flat(), velocity]))
-    sizes = LAYER_SIZES
+    sizes = net.sizes
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packed = bc.value
@@ -246,7 +251,7 @@ def sgd_epoch(shards: DataFrame, net: DenseNet, velocity: np.ndarray, lr: float,
         for pdf in batches:
             for shard, part in pdf.groupby("shard", sort=False):
                 st = state.setdefault(int(shard), start(int(shard)))
-                x = pixels_matrix(part["pixels"])
+                x = pixels_matrix(part["pixels"], sizes[0])
                 y = part["label"].to_numpy(dtype=np.int64)
                 px, py = pending.get(int(shard), (None, None))
                 if px is not None:
@@ -270,9 +275,9 @@ def sgd_epoch(shards: DataFrame, net: DenseNet, velocity: np.ndarray, lr: float,
     return shards.select("shard", "label", "pixels").mapInPandas(run, TRAIN_SCHEMA)
 
 
-def average_shards(results: list) -> tuple[DenseNet, np.ndarray, int]:
+def average_shards(results: list, sizes: Sequence[int] = LAYER_SIZES) -> tuple[DenseNet, np.ndarray, int]:
     """Row-weighted average of the shards' packed (weights, velocity)."""
     total = sum(r["n"] for r in results)
     acc = sum(np.asarray(r["params"]) * r["n"] for r in results) / total
     half = len(acc) // 2
-    return DenseNet.from_flat(acc[:half]), acc[half:], total
+    return DenseNet.from_flat(acc[:half], sizes), acc[half:], total

@@ -15,8 +15,9 @@ from sextant.sources.idx import read_idx, write_idx
 from sextant.sources.tables import read_table
 
 # Training settings: SGD with learning rate 0.1, momentum 0.9, weight decay 1e-4,
-# mini-batches of 50 shuffled with seed 10, 10 epochs; 4 shards averaged per epoch.
+# mini-batches of 50 shuffled with seed 10, 10 epochs; 4 or more shards averaged per epoch.
 LEARNING_RATE, MOMENTUM, DECAY, BATCH, SEED, EPOCHS, SHARDS = 0.1, 0.9, 1e-4, 50, 10, 10, 4
+SHARD_ROWS = 50_000
 
 _trained: dict = {}
 
@@ -102,28 +103,34 @@ def _accuracy(scored: DataFrame) -> tuple[int, int]:
 
 
 def train_network(spark: SparkSession, data_dir: str, model_dir: str, epochs: int = EPOCHS,
-                  shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """Train the 784-128-64-10 network by sharded SGD; save its weights; report accuracy per epoch."""
+                  shards: int | None = None, seed: int = SEED) -> DataFrame:
+    """Train the 784-128-64-10 network by sharded SGD; save its weights; report accuracy per epoch.
+
+    Records are sent to their shard once; an epoch only sorts each shard anew. By default
+    there is a shard for every SHARD_ROWS records, SHARDS at least.
+    """
     valid = valid_records(spark, data_dir).where(F.length("pixels") == dg.LAYER_SIZES[0])
     train = valid.where(F.col("split") == "train").withColumn("_rid", dg.record_id()).persist()
     val = valid.where(F.col("split") == "validation").persist()
+    shards = shards or max(SHARDS, train.count() // SHARD_ROWS)
+    shard = F.pmod(F.xxhash64(F.lit(seed), F.col("_rid")), F.lit(shards)).cast("int").alias("shard")
+    placed = train.select(shard, "_rid", "label", "pixels").repartitionById(shards, F.col("shard")).persist()
+    placed.count()
+    train.unpersist()
     net = dg.DenseNet.initial(seed)
     velocity = np.zeros_like(net.flat())
     history = []
     try:
         for epoch in range(1, epochs + 1):
-            shuffled = (train.select(F.pmod(F.xxhash64(F.lit(seed), F.col("_rid")), F.lit(shards)).cast("int")
-                                     .alias("shard"),
-                                     F.xxhash64(F.lit(seed), F.lit(epoch), F.col("_rid")).alias("_order"),
-                                     "label", "pixels")
-                        .repartition(shards, "shard").sortWithinPartitions("shard", "_order"))
+            shuffled = (placed.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(epoch), F.col("_rid")))
+                        .sortWithinPartitions("shard", "_order"))
             results = [r.asDict() for r in dg.sgd_epoch(shuffled, net, velocity, LEARNING_RATE, MOMENTUM, DECAY,
                                                         BATCH).collect()]
             net, velocity, n_train = dg.average_shards(results)
             n_val, correct = _accuracy(dg.dense_forward(val, net))
             history.append((epoch, n_train, n_val, correct, correct / n_val if n_val else None))
     finally:
-        train.unpersist()
+        placed.unpersist()
         val.unpersist()
     dg.network_table(spark, net).coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/weights")
     return spark.createDataFrame(history, "epoch int, train_rows bigint, validation_rows bigint, correct bigint, "
@@ -131,11 +138,11 @@ def train_network(spark: SparkSession, data_dir: str, model_dir: str, epochs: in
 
 
 def digit_mlp_train(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                    shards: int = SHARDS) -> DataFrame:
+                    shards: int | None = None) -> DataFrame:
     """Train the digit network for 10 epochs and report validation accuracy after each.
 
-    Each shard is one task per epoch; on a cluster, set `shards` to the
-    parallelism the training data deserves (the result depends on it).
+    Each shard is one task per epoch. The result depends on their number, which
+    follows the number of records unless `shards` fixes it.
     """
     model_dir = model_dir or shared_dir(spark, "digit-network")
     out = train_network(spark, data_dir, model_dir, shards=shards)
@@ -144,26 +151,14 @@ def digit_mlp_train(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def digit_accuracy(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score validation digits with the trained network, pair with labels by record, report accuracy."""
+    """Score validation digits with the trained network, each with its label, and report the accuracy."""
     if model_dir is None:
         key = (spark.sparkContext.applicationId, data_dir)
         if key not in _trained:
             digit_mlp_train(spark, data_dir)
         model_dir = _trained[key]
     net = dg.network_from_table(spark.read.parquet(f"{model_dir}/weights"))
-    val = (valid_records(spark, data_dir).where(F.col("split") == "validation")
-           .withColumn("record", dg.record_id()))
-    labels = val.select("record", "label")
-    predictions = dg.dense_forward(val.select("record", "pixels"), net, keep=("record",),
-                                   schema="record bigint, probs array<double>, top_class int, top_prob double"
-                                   ).select("record", "top_class")
-    paired = predictions.join(labels, "record", "full")
-    counts = paired.agg(F.count("top_class").alias("np"), F.count("label").alias("nl"),
-                        F.count("*").alias("n"),
-                        F.count_if(F.col("top_class") == F.col("label")).alias("correct")).first()
-    if not (counts["np"] == counts["nl"] == counts["n"]):
-        raise ValueError(f"predictions ({counts['np']}) and labels ({counts['nl']}) do not pair up")
-    n, c = int(counts["n"]), int(counts["correct"])
+    n, c = _accuracy(dg.dense_forward(valid_records(spark, data_dir).where(F.col("split") == "validation"), net))
     return spark.createDataFrame([(n, c, c / n if n else None)], "n bigint, correct bigint, accuracy double")
 
 

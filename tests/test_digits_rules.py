@@ -91,6 +91,17 @@ def test_short_training_learns(spark, sf_dir, scratch):
     assert acc["n"] == hist[-1]["validation_rows"] and acc["correct"] == hist[-1]["correct"]
 
 
+def test_five_thousand_records_teach_most_digits(spark, data_root, scratch):
+    records = spark.read.parquet(f"{data_root}/sf0.1/digits.parquet")
+    # More records than the table has: copies that differ in their number.
+    more = records.withColumn("copy", F.explode(F.sequence(F.lit(0), F.when(F.col("split") == "train", 1).otherwise(0))))
+    more.withColumn("digit_id", F.col("digit_id") * 2 + F.col("copy")).drop("copy").write.parquet(f"{scratch}/digits.parquet")
+    last = digits.digit_mlp_train(spark, scratch, f"{scratch}/network").orderBy(F.desc("epoch")).first()
+    assert last["train_rows"] >= 5000 and last["accuracy"] >= 0.8
+    saved = dg.network_from_table(spark.read.parquet(f"{scratch}/network/weights"))
+    assert any((w != w.astype(np.float32)).any() for w in saved.weights)  # the weights that were measured, not rounded ones
+
+
 def test_concat_keeps_repeats(spark):
     a = spark.createDataFrame([(1, "train", 3, "f1"), (1, "train", 3, "f1")], "digit_id long, split string, label int, "
                                                                                 "source_file string")
