@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sextant.session import ship_package
 
-LETTER = re.compile(r"[^\W\d_]")
 SEPARATORS = re.compile(r"[^\w\s]+")
 
 #: Matches of 4 bytes are short enough for word parts, which tell languages apart in little text.
@@ -70,7 +69,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], narrow: float
             coders[lang] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=coding)
 
         def one(text: str | None) -> tuple[str, float]:
-            if not coders or not text or not LETTER.search(text):
+            if not coders or not text or not any(map(str.isalpha, text)):
                 return "und", 0.0
             raw = plain(text)
             blocks = [raw[i:i + block_bytes] for i in range(0, len(raw), block_bytes)]

@@ -210,7 +210,7 @@ def test_language_is_that_of_the_closest_dictionary(spark):
     speak = lambda parts, n: " ".join("".join(rng.choices(parts, k=2)) for _ in range(n))
     speech = {"aa": ["tion", "the", "ing", "was"], "bb": ["ung", "sch", "ein", "keit"]}
     samples = {lang: speak(parts, 400).encode() for lang, parts in speech.items()}
-    rows = [(i, speak(speech["aa" if i % 2 else "bb"], 40)) for i in range(40)] + [(100, None), (101, "12 %"), (102, "")]
+    rows = [(i, speak(speech["aa" if i % 2 else "bb"], 40)) for i in range(40)] + [(100, None), (101, "12 %"), (102, ""), (103, "½ ² ①")]
     got = {r.doc_id: r.lang_pred for r in language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), samples).collect()}
     assert got == {i: "und" if i >= 100 else "aa" if i % 2 else "bb" for i, _ in rows}
 
