@@ -20,23 +20,24 @@ from sextant.sources.tables import read_table
 MAX_ITER, REG_PARAM, ELASTIC_NET = 10, 0.3, 0.8
 
 
-def _encode(spark: SparkSession, data_dir: str) -> tuple[PassengerEncoding, DataFrame]:
-    cur = current_passengers(read_table(spark, data_dir, "passengers"),
-                             ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "cabin"])
+def encoded_passengers(spark: SparkSession, data_dir: str) -> tuple[PassengerEncoding, DataFrame]:
+    """The fitted encoding and the encoded current passengers, who are found once for all fitted steps."""
+    cur = materialize(current_passengers(read_table(spark, data_dir, "passengers"),
+                                         ["survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "cabin"]))
     enc = fit_encoding(cur)
     return enc, enc.transform(cur)
 
 
 def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded current passengers: sex index and the sorted names of the active indicator slots."""
-    enc, encoded = _encode(spark, data_dir)
+    enc, encoded = encoded_passengers(spark, data_dir)
     return active_names(encoded, enc.slots)
 
 
 def survival_feature_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature vectors, without label, as a headerless CSV folder and read them back."""
     out_dir = out_dir or shared_dir(spark, "survival-features")
-    enc, encoded = _encode(spark, data_dir)
+    enc, encoded = encoded_passengers(spark, data_dir)
     width = len(enc.slots)
     write_headerless_csv(flatten_features(encoded, width), out_dir)
     back = read_raw_csv(spark, out_dir)
@@ -57,7 +58,7 @@ def fit_tuned_logistic(spark: SparkSession, data_dir: str, model_dir: str | None
     positive. The saved model uses it as its threshold, so it predicts 1 only
     for scores strictly above t (positives_strict rows).
     """
-    enc, encoded = _encode(spark, data_dir)
+    enc, encoded = encoded_passengers(spark, data_dir)
     train = encoded.where(F.col("survived").isNotNull()).withColumn("label", F.col("survived").cast("double"))
     train = train.persist()
     lr = LogisticRegression(maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
