@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sextant.operators.latest import latest_per_key
 from sextant.session import ship_package
 
 
@@ -121,18 +122,41 @@ def resize_images(decoded: DataFrame, height: int = 224, width: int = 224) -> Da
     return rows.mapInPandas(resize, RESIZE_SCHEMA)
 
 
-def top_detections(detections: DataFrame, class_names: DataFrame, photos: DataFrame, k: int = 3) -> DataFrame:
-    """Each photo's k best boxes with class names and pixel coordinates.
+def best_boxes(detections: DataFrame, k: int = 3) -> DataFrame:
+    """Each photo's k best boxes with their rank.
 
     Suppressed candidates (class -1) are dropped; boxes rank by score, then
     box id. The row_number filter becomes a WindowGroupLimit that keeps only k
     rows per photo inside each input task before the shuffle, so a photo with
-    a third of all candidates never reaches one reducer whole. Class names are
-    a short list; photo sizes join by photo_id.
+    a third of all candidates never reaches one reducer whole.
     """
     w = Window.partitionBy("photo_id").orderBy(F.desc("score"), F.asc("box_id"))
-    top = (detections.where(F.col("class_id") != -1)
-           .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    return (detections.where(F.col("class_id") != -1)
+            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+
+
+def sightings(photos: DataFrame, detections: DataFrame, class_names: DataFrame, k: int = 3) -> DataFrame:
+    """Per camera, day and class: the photos taken, and those that show the class in one of their k best boxes.
+
+    A photo delivered more than once counts as its latest row. Photos without a
+    camera are a group of their own; detections without a photo are left out.
+    """
+    taken = (latest_per_key(photos.select("photo_id", "taken_at", "camera"), ["photo_id"], ["taken_at", "camera"])
+             .select("photo_id", "camera", F.to_date("taken_at").alias("day")))
+    shown = best_boxes(detections, k).select("photo_id", "class_id").distinct()
+    found = taken.join(shown, "photo_id").groupBy("camera", "day", "class_id").agg(F.count("*").alias("found"))
+    totals = taken.groupBy(F.col("camera").alias("of_camera"), F.col("day").alias("of_day")).agg(F.count("*").alias("photos"))
+    return (found.join(totals, F.col("camera").eqNullSafe(F.col("of_camera")) & (F.col("day") == F.col("of_day")))
+            .join(class_names.select("class_id", "class_name"), "class_id", "left")
+            .select("camera", "day", "class_id", "class_name", "photos", "found", (F.col("found") / F.col("photos")).alias("share")))
+
+
+def top_detections(detections: DataFrame, class_names: DataFrame, photos: DataFrame, k: int = 3) -> DataFrame:
+    """Each photo's k best boxes with class names and pixel coordinates.
+
+    Class names are a short list; photo sizes join by photo_id.
+    """
+    top = best_boxes(detections, k)
     sizes = photos.select("photo_id", "width", "height").distinct()
     named = top.join(class_names.select("class_id", "class_name"), "class_id", "left") \
         .join(sizes, "photo_id", "left")

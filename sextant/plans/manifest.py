@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sextant import schema
 from sextant.functions.buckets import AGE_SPLITS, FARE_SPLITS, bucket
 from sextant.functions.text import deck, strip_double_quotes
+from sextant.operators import filling
 from sextant.operators import manifest as mf
 from sextant.operators.latest import current_passengers, latest_scores
 from sextant.session import materialize, shared_dir
@@ -100,6 +101,15 @@ def age_fare_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
                       "fare", bucket("fare", FARE_SPLITS).alias("fare_bucket"))
 
 
+def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest and boarding list with missing age, fare and port filled by what the manifest's similar passengers have."""
+    columns = ["passenger_id", "sex", "pclass", "age", "fare", "embarked"]
+    manifest = materialize(current_passengers(read_table(spark, data_dir, "passengers"), columns[1:]).select(columns))
+    both = manifest.select(F.lit("manifest").alias("list"), "*").unionByName(
+        read_table(spark, data_dir, "boarding_list").select(F.lit("boarding").alias("list"), *columns))
+    return filling.fill_missing(both, filling.learn_replacements(manifest)).drop("sex", "pclass")
+
+
 def manifest_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n current passengers by passenger_id, with their rank.
 
@@ -146,6 +156,20 @@ WITH cur AS (SELECT * FROM passengers QUALIFY row_number() OVER (PARTITION BY pa
                                                                ORDER BY loaded_at DESC, source_file DESC) = 1)
 """
 
+FILL_MISSING_VALUES_SQL = _CURRENT_SQL + """,
+     g AS (SELECT sex, pclass, median(age) AS ga, median(fare) AS gf FROM cur GROUP BY ALL),
+     p AS (SELECT sex, pclass, embarked AS gp FROM cur WHERE embarked IS NOT NULL GROUP BY sex, pclass, embarked
+           QUALIFY row_number() OVER (PARTITION BY sex, pclass ORDER BY count(*) DESC, embarked) = 1),
+     a AS (SELECT median(age) AS aa, median(fare) AS af,
+                  (SELECT embarked FROM cur WHERE embarked IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS ap FROM cur),
+     r AS (SELECT 'manifest' AS list, passenger_id, sex, pclass, age, fare, embarked FROM cur
+           UNION ALL SELECT 'boarding', passenger_id, sex, pclass, age, fare, embarked FROM boarding_list)
+SELECT list, passenger_id, coalesce(age, ga, aa) AS age, coalesce(fare, gf, af) AS fare, coalesce(embarked, gp, ap) AS embarked,
+       list_filter([CASE WHEN age IS NULL AND coalesce(ga, aa) IS NOT NULL THEN 'age' END,
+                    CASE WHEN fare IS NULL AND coalesce(gf, af) IS NOT NULL THEN 'fare' END,
+                    CASE WHEN embarked IS NULL AND coalesce(gp, ap) IS NOT NULL THEN 'embarked' END], lambda x: x IS NOT NULL) AS filled
+FROM r LEFT JOIN g USING (sex, pclass) LEFT JOIN p USING (sex, pclass), a"""
+
 CABIN_DECK_SQL = _CURRENT_SQL + """
 SELECT passenger_id, cabin, CASE WHEN length(cabin) > 0 THEN substring(cabin, 1, 1) END AS deck FROM cur"""
 

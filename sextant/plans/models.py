@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sextant import schema
 from sextant.operators import ensemble as ens
-from sextant.operators import curves, evaluation, pruning, tabular, trees
+from sextant.operators import curves, evaluation, pruning, rules, tabular, trees
 from sextant.operators.latest import current_passengers, latest_outcomes
 from sextant.session import materialize, shared_dir
 from sextant.sources.csv import read_prediction_csv, write_prediction_csv
@@ -321,6 +321,12 @@ def tree_size_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "splits int, n_rows bigint, train_errors bigint, cv_errors bigint, chosen boolean")
 
 
+def survival_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who survives, told by a small tree of readable rules that was pruned on held-out passengers."""
+    train = training_table(spark, data_dir)
+    return rules.survival_tree(train, tabular.fit_features(train))
+
+
 def ensemble_describe(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per member of the saved ensemble: its learner, trees, nodes, depth and a one-line summary."""
     model = load_model(spark, saved_model(spark, data_dir, "ensemble", model_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sextant import schema
 from sextant.functions.buckets import AGE_SPLITS, FARE_SPLITS, bucket, open_bucket
+from sextant.operators import comparison
 from sextant.operators.latest import current_passengers, latest_outcomes, latest_scores
 from sextant.plans.models import training_table
 from sextant.session import shared_dir
@@ -66,6 +67,18 @@ def model_weekly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.withColumn("accuracy_change", F.col("accuracy") - F.max("accuracy").over(week_before))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two deployed models: how often they agree, how often only one is right, and whether that is more than chance."""
+    return comparison.compare_pairs(latest_scores(read_table(spark, data_dir, "model_scores")),
+                                    latest_outcomes(read_table(spark, data_dir, "outcomes")))
+
+
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's scores as probabilities that match observed survival."""
+    return comparison.recalibrate(latest_scores(read_table(spark, data_dir, "model_scores")).select("model", "passenger_id", "score"),
+                                  latest_outcomes(read_table(spark, data_dir, "outcomes")))
+
+
 def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the boarding list with the forest's training rows, feature by feature.
 
@@ -131,11 +144,13 @@ SELECT passenger_id, version::INT AS version, survived, pclass, name, sex, age,
            CASE WHEN embarked IS DISTINCT FROM b.embarked THEN 'embarked' END], lambda x: x IS NOT NULL) END AS changed
 FROM v"""
 
-MODEL_WEEKLY_MONITOR_SQL = """
+_SCORES_SQL = """
 WITH s AS (SELECT * FROM model_scores QUALIFY row_number() OVER (PARTITION BY model, passenger_id
                ORDER BY scored_at DESC, score DESC NULLS LAST, predicted DESC NULLS LAST) = 1),
      o AS (SELECT * FROM outcomes QUALIFY row_number() OVER (PARTITION BY passenger_id
-               ORDER BY recorded_at DESC, survived DESC NULLS LAST) = 1),
+               ORDER BY recorded_at DESC, survived DESC NULLS LAST) = 1)"""
+
+MODEL_WEEKLY_MONITOR_SQL = _SCORES_SQL + """,
      w AS (SELECT model, date_trunc('week', scored_at)::DATE AS week_start, count(*) AS scored,
                   count(*) FILTER (predicted IS NULL) AS failed, avg(predicted) AS positive_rate,
                   count(predicted = survived) AS evaluated, avg((predicted = survived)::INT) AS accuracy
@@ -160,3 +175,29 @@ SELECT feature, sum(t)::BIGINT AS train_rows, sum(s)::BIGINT AS scoring_rows,
        coalesce(sum(s) FILTER (value IS NULL), 0)::BIGINT AS scoring_nulls,
        coalesce(sum(s) FILTER (value IS NOT NULL AND t = 0), 0)::BIGINT AS unseen, sum(apart) / 2 AS shift
 FROM a GROUP BY feature"""
+
+
+MODEL_COMPARISON_SQL = _SCORES_SQL + """,
+     c AS (SELECT model, passenger_id, predicted, survived FROM s JOIN o USING (passenger_id)
+           WHERE predicted IS NOT NULL AND survived IS NOT NULL),
+     n AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS n, count(*) FILTER (a.predicted = b.predicted) AS agree,
+                  count(*) FILTER (a.predicted = a.survived AND b.predicted <> a.survived) AS only_a,
+                  count(*) FILTER (b.predicted = a.survived AND a.predicted <> a.survived) AS only_b
+           FROM c a JOIN c b ON a.passenger_id = b.passenger_id AND a.model < b.model GROUP BY ALL),
+     t AS (SELECT *, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) ** 2 / (only_a + only_b) END AS statistic FROM n)
+SELECT *, CASE WHEN statistic > 3.841 THEN CASE WHEN only_a > only_b THEN model_a ELSE model_b END END AS better FROM t"""
+
+# The isotonic fit at a score is the greatest, over stretches that start at or below it, of the least mean up to an end at or above it.
+SCORE_RECALIBRATION_SQL = _SCORES_SQL + """,
+     d AS (SELECT model, score, sum(survived) AS y, count(*) AS n FROM s JOIN o USING (passenger_id)
+           WHERE score IS NOT NULL AND survived IS NOT NULL GROUP BY ALL),
+     r AS (SELECT *, sum(y) OVER w AS ys, sum(n) OVER w AS ns FROM d WINDOW w AS (PARTITION BY model ORDER BY score)),
+     m AS (SELECT b.model, a.score AS low, b.score, min((b.ys - a.ys + a.y) / (b.ns - a.ns + a.n)) OVER (
+               PARTITION BY a.model, a.score ORDER BY b.score DESC) AS least
+           FROM r a JOIN r b ON a.model = b.model AND a.score <= b.score),
+     f AS (SELECT model, score AS x, max(least) AS p FROM m GROUP BY ALL),
+     k AS (SELECT s.model, passenger_id, s.score, f.x AS x0, f.p AS p0
+           FROM s ASOF LEFT JOIN f ON s.model = f.model AND s.score >= f.x WHERE s.score IS NOT NULL)
+SELECT k.model, passenger_id, score,
+       CASE WHEN x0 IS NULL THEN f.p WHEN f.x IS NULL OR f.x = x0 THEN p0 ELSE p0 + (f.p - p0) * (score - x0) / (f.x - x0) END AS probability
+FROM k ASOF LEFT JOIN f ON k.model = f.model AND k.score <= f.x"""

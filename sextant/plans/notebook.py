@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -12,12 +14,15 @@ from pyspark.sql import functions as F
 from sextant.operators import curves
 from sextant.operators.features import PassengerEncoding, active_names, fit_encoding, flatten_features
 from sextant.operators.latest import current_passengers
+from sextant.operators.pruning import in_folds
 from sextant.session import materialize, shared_dir
 from sextant.sources.csv import read_raw_csv, write_headerless_csv
 from sextant.sources.tables import read_table
 
 # Elastic-net logistic regression settings of the survival model.
 MAX_ITER, REG_PARAM, ELASTIC_NET = 10, 0.3, 0.8
+#: Penalties that the search compares, the default one first.
+PENALTIES = (REG_PARAM, 0.1, 0.03, 0.01, 0.003, 0.0)
 
 
 def encoded_passengers(spark: SparkSession, data_dir: str) -> tuple[PassengerEncoding, DataFrame]:
@@ -94,6 +99,40 @@ def survival_logistic_tuning(spark: SparkSession, data_dir: str, model_dir: str
     return fit_tuned_logistic(spark, data_dir, model_dir).summary
 
 
+def survival_penalty_search(spark: SparkSession, data_dir: str, model_dir: str | None = None, folds: int = 10) -> DataFrame:
+    """How well the survival model ranks unseen passengers under each penalty; the best one's model is saved.
+
+    model_dir is a folder that doesn't exist yet; it gets the encoding and the model
+    fitted on all rows. Every passenger is scored by models fitted without their fold.
+    """
+    enc, encoded = encoded_passengers(spark, data_dir)
+    rows = in_folds(encoded.where("survived is not null").select("features", F.col("survived").cast("double").alias("label")), folds, seed=42)
+    lr = LogisticRegression(maxIter=MAX_ITER, elasticNetParam=ELASTIC_NET, standardization=True, fitIntercept=True)
+    settings = [{lr.regParam: penalty} for penalty in PENALTIES]
+
+    def judge(fold: int) -> DataFrame:
+        judged = rows.where(F.col("_fold") == fold)
+        for i, model in enumerate(lr.fit(rows.where(F.col("_fold") != fold), settings)):
+            judged = model.setProbabilityCol(f"_p{i}").setRawPredictionCol("").setPredictionCol("").transform(judged)
+        scores = [F.struct(F.lit(p).alias("regularisation"), F.get(vector_to_array(f"_p{i}"), 1).alias("score")) for i, p in enumerate(PENALTIES)]
+        return judged.select("_fold", F.col("label").cast("int").alias("survived"), F.inline(F.array(*scores)))
+
+    with ThreadPool(4) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(judge, range(folds), chunksize=1))
+    group = ["regularisation", "_fold"]
+    auc = {r["regularisation"]: r["auc"] for r in curves.roc_auc(curves.threshold_counts(scored, group), group)
+           .groupBy("regularisation").agg(F.avg("auc").alias("auc")).collect()}
+    models = dict(zip(PENALTIES, lr.fit(rows, settings)))
+    chosen = max(PENALTIES, key=lambda p: (auc.get(p) or 0.0, p))
+    model_dir = model_dir or shared_dir(spark, "survival-penalty")
+    enc.model.save(f"{model_dir}/encoding")
+    models[chosen].save(f"{model_dir}/logistic")
+    n_rows = rows.count()
+    return spark.createDataFrame(
+        [(p, n_rows, auc.get(p), int((m.coefficients.toArray() != 0).sum()), p == chosen) for p, m in models.items()],
+        "regularisation double, n_rows bigint, mean_auc double, n_nonzero int, chosen boolean")
+
+
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted logistic model's coefficient per feature slot, then its intercept."""
     tuned = fit_tuned_logistic(spark, data_dir)

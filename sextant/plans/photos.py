@@ -70,6 +70,22 @@ def detection_top3(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "photos"))
 
 
+def camera_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cameras saw: per camera, day and object class, the share of photos in which the detector found it."""
+    return vision.sightings(read_table(spark, data_dir, "photos"), read_table(spark, data_dir, "detections"),
+                            read_table(spark, data_dir, "class_names"))
+
+
+CAMERA_SIGHTINGS_SQL = """
+WITH p AS (SELECT photo_id, camera, taken_at::DATE AS day FROM photos
+           QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY taken_at DESC, camera DESC NULLS LAST) = 1),
+     b AS (SELECT photo_id, class_id FROM detections WHERE class_id <> -1
+           QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY score DESC, box_id) <= 3),
+     n AS (SELECT camera, day, count(*) AS photos FROM p GROUP BY ALL),
+     f AS (SELECT camera, day, class_id, count(DISTINCT photo_id) AS found FROM p JOIN b USING (photo_id) GROUP BY ALL)
+SELECT f.camera, f.day, f.class_id, class_name, photos, found, found / photos AS share
+FROM f JOIN n ON f.camera IS NOT DISTINCT FROM n.camera AND f.day = n.day LEFT JOIN class_names USING (class_id)"""
+
 DETECTION_TOP3_SQL = """
 WITH c AS (SELECT *, row_number() OVER (PARTITION BY photo_id ORDER BY score DESC, box_id) AS rank
            FROM detections WHERE class_id <> -1),

@@ -65,6 +65,10 @@ CASES = [
     (monitoring.manifest_history, monitoring.MANIFEST_HISTORY_SQL),
     (monitoring.model_weekly_monitor, monitoring.MODEL_WEEKLY_MONITOR_SQL),
     (monitoring.scoring_drift, monitoring.SCORING_DRIFT_SQL),
+    (monitoring.model_comparison, monitoring.MODEL_COMPARISON_SQL),
+    (monitoring.score_recalibration, monitoring.SCORE_RECALIBRATION_SQL),
+    (manifest.fill_missing_values, manifest.FILL_MISSING_VALUES_SQL),
+    (photos.camera_sightings, photos.CAMERA_SIGHTINGS_SQL),
 ]
 
 
