@@ -246,6 +246,30 @@ def test_wrapped_licence_notices_are_named_once(spark):
     assert {i: found for i, found in got.items() if found} == want
 
 
+def test_licences_that_resemble_each_other_are_told_apart(spark):
+    plain = [(i, " ".join(f"word{(i * j) % 97}" for j in range(1, 30)) + "\nand more lines of text") for i in range(60)]
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU{} General Public License as published"
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files"
+    named = {
+        "Released under the AGPL.": "agpl", "Licensed under the GNU Lesser General Public License, version 3": "lgpl", gnu.format(""): "gpl",
+        gnu.format(" Affero"): "agpl", gnu.format("\nAffero"): "agpl", gnu.format(" Lesser"): "lgpl", "Licensed under CC BY-ND 4.0.": "cc_by_nd",
+        "Licensed under CC BY 4.0.": "cc_by", "Licensed under CC BY-NC-SA 4.0.": "cc_by_nc_sa", "Licensed under CC BY-SA 4.0.": "cc_by_sa",
+        "This work is licensed under a Creative Commons\nAttribution-NoDerivatives 4.0 International License": "cc_by_nd",
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        " * " + grant.replace(" ", "\n * "): "mit",
+        "This is not released under the MIT License.": None, "Not licensed under the Apache License, Version 2.0": None,
+        "The licence of the museum expired in May.": None, "": None}
+    rows = [(100 + i, f"x = 1\n\n{text}\n\ny = 2") for i, text in enumerate(named)]
+    df = spark.createDataFrame(plain + rows + [(None, "Released under the MIT License"), (None, None)], "doc_id long, text string")
+    model = licenses.train_licenses(df)
+    found = licenses.find_licenses(df, model).collect()
+    got = {r.doc_id: [n.family for n in r.notices] for r in found if r.doc_id is not None}
+    assert {text: got[100 + i] for i, text in enumerate(named)} == {text: [family] if family else [] for text, family in named.items()}
+    assert not any(got[i] for i in range(60)) and len(found) == len(plain) + len(rows) + 2
+    assert sorted(len(r.notices) for r in found if r.doc_id is None) == [0, 1]
+    assert licenses.find_licenses(df.limit(0), model).count() == 0
+
+
 def test_pipeline_tells_rows_with_repeated_and_missing_ids_apart(spark):
     text = lambda name, end="": " ".join(f"{name}{j}" for j in range(100)) + end
     secret = " password: abcdefgh1234"  # made up
