@@ -30,14 +30,15 @@ def language_samples(labelled: DataFrame, docs_per_lang: int = 40, chars_per_doc
     Both parameters bound the sample, whatever the size of the table. Documents
     are picked by a hash of their id. Texts under 100 characters are passed over
     unless a language has too few longer ones; up to ten of them then stand in for
-    each that is missing.
+    each that is missing. The counts, one row per language, are broadcast, so that
+    no text is shuffled before it is picked.
     """
     usable = labelled.filter("lang is not null and length(text) > 0").withColumn("short", F.length("text") < 100)
     counts = usable.groupBy("lang").agg(F.count_if(~F.col("short")).alias("n_long"), F.count_if("short").alias("n_short"))
     share = F.pmod(F.xxhash64("doc_id", F.lit("dictionary")), F.lit(1_000_000)) / 1_000_000
     missing = F.greatest(docs_per_lang - F.col("n_long"), F.lit(0))
     chosen = F.when(F.col("short"), share * F.col("n_short") < 10 * missing).otherwise(share * F.col("n_long") < docs_per_lang)
-    picked = (usable.join(counts, "lang").filter(chosen)
+    picked = (usable.join(F.broadcast(counts), "lang").filter(chosen)
               .select("lang", "short", "doc_id", F.substring("text", 1, chars_per_doc).alias("text"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("short", "doc_id", "text"))).alias("docs")))
     most = lambda docs: 2 * docs_per_lang * (10 if docs[-1]["short"] else 1)
