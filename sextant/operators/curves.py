@@ -5,15 +5,15 @@ and negatives at or above that score: a running sum in descending score order.
 A plain window partitioned by model would put all of a model's distinct scores
 in one task. Instead `running_totals` works in two levels:
 
-1. approximate quantiles of the distinct scores split each group into
-   `n_buckets` contiguous score ranges (bucket 0 holds the highest scores);
+1. the rows are range-partitioned by group and score, and each range partition
+   is a bucket;
 2. a window partitioned by (group, bucket) gives running sums inside a bucket;
 3. bucket totals (groups x buckets rows) get their own running sum, the
    offset each bucket starts from, which is joined back.
 
-The result is exact whatever the quantile error: quantiles only decide how
-evenly the work is spread. The bucket count grows with the largest group, so
-a window task holds about a million rows however large the input.
+The result is exact wherever the ranges are cut: that only decides how evenly
+the work is spread. The number of buckets grows with the rows, so a window task
+holds about a million rows however large the input.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from sextant.session import materialize
 
-MIN_BUCKETS, MAX_BUCKETS, ROWS_PER_BUCKET = 16, 4096, 1_000_000
+MIN_BUCKETS, ROWS_PER_BUCKET = 16, 1_000_000
 
 
 def bucket_count(rows: int) -> int:
-    """Buckets per group so one window task holds about ROWS_PER_BUCKET rows of the largest group."""
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+    """Range partitions that hold about ROWS_PER_BUCKET rows each."""
+    return max(MIN_BUCKETS, -(-rows // ROWS_PER_BUCKET))
 
 
 def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
@@ -41,23 +41,14 @@ def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequ
     With `descending` (the default) rows are taken from the highest `order`
     down. Without `tiebreak`, `df` must hold one row per (group, order) value;
     otherwise (order, *tiebreak) must be unique per group. By default the
-    bucket count follows the size of the largest group.
+    bucket count follows the number of rows.
     """
     group = list(group)
     df = materialize(df)
-    if n_buckets is None:
-        largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-        n_buckets = bucket_count(int(largest))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group).agg(
-        F.percentile_approx(order, probs, 10 * n_buckets).alias("_bounds")) if probs else None
-    if bounds is not None:
-        # One row per group: adaptive execution broadcasts it when small.
-        before_me = (lambda b: b > F.col(order)) if descending else (lambda b: b < F.col(order))
-        x = df.join(bounds, group).withColumn("_bucket", F.size(F.filter("_bounds", before_me))).drop("_bounds")
-    else:
-        x = df.withColumn("_bucket", F.lit(0))
     direction = F.desc if descending else F.asc
+    # Written before use: a lost executor must not cut the ranges anew.
+    x = materialize(df.repartitionByRange(n_buckets or bucket_count(df.count()), *group, direction(order), *tiebreak)
+                    .withColumn("_bucket", F.spark_partition_id()))
     within = (Window.partitionBy(*group, "_bucket").orderBy(direction(order), *[F.asc(t) for t in tiebreak])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     x = x.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values])

@@ -84,7 +84,7 @@ def test_best_threshold_prefers_higher_on_ties(spark):
     assert (best["positives_inclusive"], best["positives_strict"]) == (1, 0)
 
 
-def test_bucket_count_grows_with_the_largest_group():
+def test_bucket_count_grows_with_the_rows():
     assert curves.bucket_count(10) == curves.MIN_BUCKETS
     assert curves.bucket_count(50_000_000) == 50
-    assert curves.bucket_count(10**13) == curves.MAX_BUCKETS
+    assert curves.bucket_count(10**11) == 100_000
