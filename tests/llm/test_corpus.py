@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sextant.llm import bpe, chat, exact, language, licenses, packing, quality, secrets, shards, similarity, trigrams
 from sextant.llm.encoding import encode_texts
+from sextant.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, kept string"
@@ -277,7 +278,7 @@ def test_pipeline_tells_rows_with_repeated_and_missing_ids_apart(spark):
             (None, "short"), (None, text("e")), (9, text("f")), (8, text("f")), (None, text("f")), (7, text("g", " x")), (6, text("g")), (None, text("g", " y"))]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, "").localCheckpoint()
+        docs = materialize(stage(spark, docs, ""))
     want = [(1, text("a")), (1, text("b")), (2, text("c")), (None, text("d", " [assign]")), (None, text("e")), (8, text("f")), (6, text("g"))]
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(want)
 
