@@ -94,7 +94,7 @@ def write_idx(records: DataFrame, out_dir: str, file_col: str = "source_file", o
                 img[0].write(b"".join(part["pixels"].tolist()))
                 lab[0].write(part["label"].astype("uint8").to_numpy().tobytes())
         finish()
-        yield pd.DataFrame({"file": done})
+        yield pd.DataFrame({"file": done}, dtype=object)  # without files, too, a column of text
 
     rows.mapInPandas(write, "file string").collect()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sextant.operators import digits as dg
 from sextant.plans import digits
-from sextant.sources.idx import read_idx
+from sextant.sources.idx import read_idx, write_idx
 
 
 def test_minibatch_laws(spark, sf_dir):
@@ -54,6 +54,14 @@ def test_idx_reader_rejects_wrong_magic(spark, scratch):
         read_idx(spark, scratch).collect()
 
 
+def test_idx_writer_allows_tasks_without_files(spark, scratch):
+    rows = [(i, i % 10, 1, 2, bytearray([i, 255]), "only.idx") for i in range(50)]
+    records = spark.createDataFrame(rows, "digit_id long, label int, n_rows int, n_cols int, pixels binary, source_file string")
+    write_idx(records, scratch)
+    back = read_idx(spark, scratch).orderBy("record").collect()
+    assert [(r["record"], r["label"], r["pixels"]) for r in back] == [(i, i % 10, [i, 255]) for i in range(50)]
+
+
 def test_fixed_network_probabilities(spark, sf_dir):
     rows = digits.digit_dense_forward(spark, sf_dir).limit(50).collect()
     for r in rows:
