@@ -32,3 +32,16 @@ def test_forest_packs_alike_rows_and_counts_each(spark, scratch, monkeypatch):
     assert sum((r["p"] > 0.5) == (r["label"] > 0.5) for r in scored) > 0.97 * 6000
     again = PipelineModel.load(scratch + "/forest").transform(prepared).select("fare", "label", p.alias("p")).collect()
     assert scored == again
+
+
+def test_alike_rows_are_scored_once_and_counted_each(spark):
+    # Passengers made up for the test: 40 kinds, 25 of each.
+    rows = spark.range(1000).select(
+        F.lit(3.0).alias("pclass"), F.lit("male").alias("sex"), F.lit("S").alias("embarked"), (F.col("id") % 40 + 1.0).alias("age"),
+        F.lit(0.0).alias("sibsp"), F.lit(0.0).alias("parch"), F.lit(8.0).alias("fare"), (F.col("id") % 40 > 25).cast("double").alias("label"))
+    prepared = tabular.fit_features(rows).transform(rows)
+    forest = trees.fit_forest(prepared, trees=10, depth=2)
+    scored = trees.score_alike(forest, "forest", prepared).select("n_alike", "label", "y_forest").collect()
+    assert [r["n_alike"] for r in scored] == [25] * 40
+    each = forest.transform(prepared).where((trees.positive_probability("forest") > 0.5).cast("int") == F.col("label")).count()
+    assert sum(r["n_alike"] for r in scored if r["y_forest"] == r["label"]) == each
