@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from sextant.operators import pruning
+from sextant.operators import pruning, tabular
 from sextant.plans import models
 
 
@@ -102,3 +102,29 @@ def test_single_tree_jobs_score_every_row(spark, sf_dir, job):
     right = [r.predicted == truth[r.passenger_id] for r in got if r.passenger_id in truth]
     share = np.mean(list(truth.values()))
     assert np.mean(right) > max(share, 1 - share)
+
+
+def test_many_rows_are_counted_before_trees_grow(spark, scratch, monkeypatch):
+    # Passengers made up for the test: fares differ in every row, and those above 50 or without an age survive.
+    rows = spark.range(6000).select(
+        F.lit(3.0).alias("pclass"), F.lit("male").alias("sex"), F.lit("S").alias("embarked"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 3 + 20.0).alias("age"), F.lit(0.0).alias("sibsp"), F.lit(0.0).alias("parch"),
+        (F.col("id") * 37 % 6000 / 60.0).alias("fare"))
+    train = rows.withColumn("label", (F.col("age").isNull() | (F.col("fare") > 50)).cast("double"))
+    prepared = tabular.fit_features(train).transform(train)
+    grown_on = []
+    grow = pruning.grow
+    monkeypatch.setattr(pruning, "grow", lambda rows, *a, **b: grown_on.append(rows.count()) or grow(rows, *a, **b))
+    monkeypatch.setattr(pruning, "MANY_ROWS", 500)
+    sized = pruning.compare_sizes(prepared, folds=4, depth=5)
+    assert len(grown_on) == 5 and max(grown_on) < 500
+    assert sized.counts.sum() == 6000 and sized.cv_errors[0] == sized.train_errors[0] == train.where("label = 0").count()
+
+    model = pruning.fit_best_first_tree(prepared, folds=4, depth=5)
+    p = F.get(vector_to_array("prob_best_first_tree"), 1)
+    scored = model.transform(prepared)
+    assert not [c for c in scored.columns if c.startswith("_cut_")]
+    assert scored.where((p > 0.5).cast("int") != F.col("label")).count() == sized.train_errors[sized.chosen] < 0.03 * 6000
+    model.save(scratch, spark)
+    again = pruning.CutTree.load(scratch, "best_first_tree", spark).transform(prepared)
+    assert scored.select("fare", p.alias("p")).exceptAll(again.select("fare", p.alias("p"))).isEmpty()
