@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sextant.operators.trees import spread
 from sextant.plans import models
 from sextant.session import shared_dir
 from sextant.sources.tables import read_table, table_path
@@ -19,7 +20,7 @@ def boarding_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str |
     stream = file_stream(spark, table_path(data_dir, "boarding_list"), schema)
 
     def score(df: DataFrame) -> DataFrame:
-        s = model.transform(df)
+        s = model.transform(spread(df))
         return s.select("passenger_id", F.when(F.col("p_forest") > 0.5, "1").otherwise("0").alias("survived"),
                         F.col("p_forest").alias("probability"))
 

@@ -95,3 +95,9 @@ def test_verify_scores_the_predictions_of_a_given_forest(spark, sf_dir, scratch)
     truth = latest_outcomes(read_table(spark, sf_dir, "outcomes")).withColumnRenamed("survived", "truth")
     right = written.join(truth, "passenger_id").where("survived = truth").count()
     assert models.forest_verify(spark, sf_dir, f"{scratch}/predictions").first()["correct"] == right
+
+
+def test_a_boarding_list_in_one_file_is_scored_by_all_cores(spark, sf_dir, fitted):
+    model, _, _ = fitted
+    busy = models.score_boarding(spark, sf_dir, model).select(F.spark_partition_id()).distinct().count()
+    assert busy >= spark.sparkContext.defaultParallelism > 1
